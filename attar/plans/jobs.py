@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attar.operators import inventory, sales
+from attar.operators import carts, inventory, people, procurement, replenishment, sales
 from attar.sources.shop import load_tables
 
 # Reports anchored on a day use the last day before the snapshot instant
@@ -131,3 +131,138 @@ def catalog_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.warehouse_utilization(_shop(spark, folder))
+
+
+# people
+def branch_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return people.branch_roster(_shop(spark, folder))
+
+
+def warehouse_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return people.warehouse_roster(_shop(spark, folder))
+
+
+def employees_with_manager(spark: SparkSession, folder: str) -> DataFrame:
+    return people.employees_with_manager(_shop(spark, folder))
+
+
+def salary_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return people.salary_ranking(_shop(spark, folder))
+
+
+def warehouse_salary_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return people.warehouse_salary_ranking(_shop(spark, folder))
+
+
+def employee_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return people.employee_profiles(_shop(spark, folder))
+
+
+def manager_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return people.manager_profiles(_shop(spark, folder))
+
+
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return people.customer_profiles(_shop(spark, folder))
+
+
+def hiring_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    return people.hiring_eligibility(_shop(spark, folder))
+
+
+def branch_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return people.branch_contacts(_shop(spark, folder))
+
+
+def warehouse_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return people.warehouse_contacts(_shop(spark, folder))
+
+
+def employees_per_branch(spark: SparkSession, folder: str) -> DataFrame:
+    return people.employees_per_branch(_shop(spark, folder))
+
+
+def employees_per_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return people.employees_per_warehouse(_shop(spark, folder))
+
+
+def roster_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return people.roster_preview(_shop(spark, folder))
+
+
+def scope_to_staff(spark: SparkSession, folder: str) -> DataFrame:
+    return people.scope_to_staff(_shop(spark, folder))
+
+
+def normalize_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return people.normalize_ids(_shop(spark, folder))
+
+
+
+
+# procurement
+def supplier_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return procurement.supplier_usage(_shop(spark, folder))
+
+
+def products_per_category_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    return procurement.products_per_category_supplier(_shop(spark, folder))
+
+
+def supplier_product_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return procurement.supplier_product_lists(_shop(spark, folder))
+
+
+def supplier_warehouse_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    return procurement.supplier_warehouse_quantity(_shop(spark, folder))
+
+
+def top_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    return procurement.top_supplier(_shop(spark, folder))
+
+
+
+
+# carts
+def cart_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.cart_lines(_shop(spark, folder))
+
+
+def cart_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.cart_totals(_shop(spark, folder))
+
+
+def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.invoice_lines(_shop(spark, folder))
+
+
+def invoice_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return carts.invoice_receipts(_shop(spark, folder))
+
+
+
+
+# replenishment
+def pending_branch_approvals(spark: SparkSession, folder: str) -> DataFrame:
+    return replenishment.pending_branch_approvals(_shop(spark, folder))
+
+
+def pending_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    return replenishment.pending_transfers(_shop(spark, folder))
+
+
+def pending_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return replenishment.pending_purchases(_shop(spark, folder))
+
+
+def unread_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    return replenishment.unread_notifications(_shop(spark, folder))
+
+
+def recent_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return replenishment.recent_requests(_shop(spark, folder))
+
+
+def purchase_orders_in_period(spark: SparkSession, folder: str) -> DataFrame:
+    # The month of the reference day: the day period alone is usually empty.
+    return procurement.purchase_orders_in_period(_shop(spark, folder), DEFAULT_AS_OF, "month")

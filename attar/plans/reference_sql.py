@@ -6,7 +6,7 @@ parameters; tests compare the Spark result with it.
 
 from __future__ import annotations
 
-from attar.operators import inventory, sales
+from attar.operators import carts, inventory, people, procurement, replenishment, sales
 from attar.plans.jobs import DEFAULT_AS_OF, DEFAULT_CITY
 
 
@@ -37,4 +37,35 @@ def reference_sql() -> dict[str, str]:
         "branch_catalog": inventory.BRANCH_CATALOG_SQL,
         "catalog_by_category": inventory.CATALOG_BY_CATEGORY_SQL,
         "warehouse_utilization": inventory.WAREHOUSE_UTILIZATION_SQL,
+        "branch_roster": people.BRANCH_ROSTER_SQL,
+        "warehouse_roster": people.WAREHOUSE_ROSTER_SQL,
+        "employees_with_manager": people.EMPLOYEES_WITH_MANAGER_SQL,
+        "salary_ranking": people.SALARY_RANKING_SQL,
+        "warehouse_salary_ranking": people.WAREHOUSE_SALARY_RANKING_SQL,
+        "employee_profiles": people.EMPLOYEE_PROFILES_SQL,
+        "manager_profiles": people.MANAGER_PROFILES_SQL,
+        "customer_profiles": people.CUSTOMER_PROFILES_SQL,
+        "hiring_eligibility": people.HIRING_ELIGIBILITY_SQL,
+        "branch_contacts": people.BRANCH_CONTACTS_SQL,
+        "warehouse_contacts": people.WAREHOUSE_CONTACTS_SQL,
+        "employees_per_branch": people.EMPLOYEES_PER_BRANCH_SQL,
+        "employees_per_warehouse": people.EMPLOYEES_PER_WAREHOUSE_SQL,
+        "roster_preview": people.roster_preview_sql(2),
+        "scope_to_staff": people.SCOPE_TO_STAFF_SQL,
+        "normalize_ids": people.NORMALIZE_IDS_SQL,
+        "purchase_orders_in_period": procurement.purchase_orders_in_period_sql(DEFAULT_AS_OF, "month"),
+        "supplier_usage": procurement.SUPPLIER_USAGE_SQL,
+        "products_per_category_supplier": procurement.PRODUCTS_PER_CATEGORY_SUPPLIER_SQL,
+        "supplier_product_lists": procurement.SUPPLIER_PRODUCT_LISTS_SQL,
+        "supplier_warehouse_quantity": procurement.SUPPLIER_WAREHOUSE_QUANTITY_SQL,
+        "top_supplier": procurement.top_supplier_sql(1),
+        "cart_lines": carts.CART_LINES_SQL,
+        "cart_totals": carts.CART_TOTALS_SQL,
+        "invoice_lines": carts.INVOICE_LINES_SQL,
+        "invoice_receipts": carts.INVOICE_RECEIPTS_SQL,
+        "pending_branch_approvals": replenishment.PENDING_BRANCH_APPROVALS_SQL,
+        "pending_transfers": replenishment.PENDING_TRANSFERS_SQL,
+        "pending_purchases": replenishment.PENDING_PURCHASES_SQL,
+        "unread_notifications": replenishment.unread_notifications_sql(10),
+        "recent_requests": replenishment.recent_requests_sql(20),
     }
