@@ -273,18 +273,21 @@ def customer_branch_totals(shop: Shop) -> DataFrame:
 
 
 def customer_statements(shop: Shop) -> DataFrame:
-    """Per (branch, customer): counts, total and the invoices newest first."""
+    """Per (branch, customer): counts, total and the invoices newest first, in one aggregation."""
     inv = F.struct("invoice_date", "invoice_id", "total_amount", "payment_method")
-    lists = (shop.sales_invoice
-             .join(_customers(shop).select("customer_id"), "customer_id", "left_semi")
-             .groupBy("branch_id", "customer_id")
-             .agg(F.sort_array(F.collect_list(inv), asc=False).alias("inv")))
+    grouped = (shop.sales_invoice
+               .join(_customers(shop).select("customer_id"), "customer_id", "left_semi")
+               .groupBy("branch_id", "customer_id")
+               .agg(F.count("*").alias("total_invoices"), F.sum("total_amount").alias("s"),
+                    F.sort_array(F.collect_list(inv), asc=False).alias("inv")))
     invoices = F.transform("inv", lambda x: F.struct(
         x["invoice_id"].alias("invoice_id"), x["invoice_date"].alias("invoice_date"),
         x["total_amount"].alias("total_amount"), x["payment_method"].alias("payment_method")))
-    return (customer_branch_totals(shop).join(lists, ["branch_id", "customer_id"])
-            .select("branch_id", "customer_id", "display_id", "person_name", "phone_num", "address",
-                    "total_invoices", "total_sales", invoices.alias("invoices")))
+    return (grouped.join(_customers(shop), "customer_id")
+            .select("branch_id", "customer_id",
+                    fixed_display_id("C", F.col("customer_id")).alias("display_id"),
+                    "person_name", "phone_num", "address", "total_invoices",
+                    _zero_money(F.col("s")).alias("total_sales"), invoices.alias("invoices")))
 
 
 def top_customers(shop: Shop, k: int = 5) -> DataFrame:
@@ -322,3 +325,15 @@ BRANCH_CUSTOMERS_SQL = """
 SELECT DISTINCT i.branch_id, i.customer_id, p.person_name, p.phone_num, p.address
 FROM sales_invoice i JOIN person p ON p.customer_id = i.customer_id
 """
+
+
+CUSTOMER_STATEMENTS_SQL = """
+WITH i AS (SELECT * FROM sales_invoice WHERE customer_id IN (SELECT customer_id FROM person WHERE customer_id IS NOT NULL))
+SELECT i.branch_id, i.customer_id, 'C' || CAST(i.customer_id AS VARCHAR) AS display_id, p.person_name, p.phone_num,
+       p.address, CAST(COUNT(*) AS BIGINT) AS total_invoices,
+       CAST(COALESCE(SUM(i.total_amount), 0) AS DECIMAL(20,2)) AS total_sales,
+       list({'invoice_id': i.invoice_id, 'invoice_date': i.invoice_date, 'total_amount': i.total_amount,
+             'payment_method': i.payment_method} ORDER BY i.invoice_date DESC, i.invoice_id DESC) AS invoices
+FROM i JOIN person p ON p.customer_id = i.customer_id
+GROUP BY i.branch_id, i.customer_id, p.person_name, p.phone_num, p.address
+"""

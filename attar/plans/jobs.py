@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from attar.operators import carts, inventory, people, procurement, replenishment, sales
+from attar.plans import dashboards
 from attar.sources.shop import load_tables
 
 # Reports anchored on a day use the last day before the snapshot instant
@@ -266,3 +267,20 @@ def recent_requests(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_orders_in_period(spark: SparkSession, folder: str) -> DataFrame:
     # The month of the reference day: the day period alone is usually empty.
     return procurement.purchase_orders_in_period(_shop(spark, folder), DEFAULT_AS_OF, "month")
+
+
+# dashboards
+def branch_report(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.branch_report(_shop(spark, folder), DEFAULT_AS_OF, "monthly")
+
+
+def branch_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.branch_overview(_shop(spark, folder))
+
+
+def warehouse_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.warehouse_overview(_shop(spark, folder))
+
+
+def branch_customer_report(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.branch_customer_report(_shop(spark, folder))

@@ -7,6 +7,7 @@ parameters; tests compare the Spark result with it.
 from __future__ import annotations
 
 from attar.operators import carts, inventory, people, procurement, replenishment, sales
+from attar.plans import dashboards
 from attar.plans.jobs import DEFAULT_AS_OF, DEFAULT_CITY
 
 
@@ -68,4 +69,9 @@ def reference_sql() -> dict[str, str]:
         "pending_purchases": replenishment.PENDING_PURCHASES_SQL,
         "unread_notifications": replenishment.unread_notifications_sql(10),
         "recent_requests": replenishment.recent_requests_sql(20),
+        "customer_statements": sales.CUSTOMER_STATEMENTS_SQL,
+        "branch_report": dashboards.branch_report_sql(DEFAULT_AS_OF, "monthly"),
+        "branch_overview": dashboards.BRANCH_OVERVIEW_SQL,
+        "warehouse_overview": dashboards.WAREHOUSE_OVERVIEW_SQL,
+        "branch_customer_report": dashboards.BRANCH_CUSTOMER_REPORT_SQL,
     }
