@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attar.operators import carts, inventory, people, procurement, replenishment, sales
+from attar.operators import carts, quality, inventory, people, procurement, replenishment, sales
 from attar.plans import dashboards
 from attar.sources.shop import load_tables
 
@@ -284,3 +284,31 @@ def warehouse_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_customer_report(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.branch_customer_report(_shop(spark, folder))
+
+
+# data quality
+def check_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_keys(_shop(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(_shop(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_domains(_shop(spark, folder))
+
+
+# snapshots
+def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from attar.sources.snapshot import ingest_snapshot as ingest
+    from attar.sources.storage import new_run_folder
+
+    return ingest(spark, folder, new_run_folder(spark, "ingest"))
+
+
+def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from attar.sources.snapshot import write_snapshot as write
+    from attar.sources.storage import new_run_folder
+
+    return write(_shop(spark, folder), new_run_folder(spark, "snapshot"))

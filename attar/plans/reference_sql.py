@@ -6,7 +6,7 @@ parameters; tests compare the Spark result with it.
 
 from __future__ import annotations
 
-from attar.operators import carts, inventory, people, procurement, replenishment, sales
+from attar.operators import carts, quality, inventory, people, procurement, replenishment, sales
 from attar.plans import dashboards
 from attar.plans.jobs import DEFAULT_AS_OF, DEFAULT_CITY
 
@@ -70,6 +70,9 @@ def reference_sql() -> dict[str, str]:
         "unread_notifications": replenishment.unread_notifications_sql(10),
         "recent_requests": replenishment.recent_requests_sql(20),
         "customer_statements": sales.CUSTOMER_STATEMENTS_SQL,
+        "check_keys": quality.check_keys_sql(),
+        "check_foreign_keys": quality.check_foreign_keys_sql(),
+        "check_domains": quality.check_domains_sql(),
         "branch_report": dashboards.branch_report_sql(DEFAULT_AS_OF, "monthly"),
         "branch_overview": dashboards.BRANCH_OVERVIEW_SQL,
         "warehouse_overview": dashboards.WAREHOUSE_OVERVIEW_SQL,
