@@ -3,8 +3,10 @@
 A global ``row_number()`` sorts every row in one task. Instead the table is
 range-partitioned on the order, each partition is numbered locally, and the
 partition sizes (one small row per partition) are turned into offsets and
-joined back. The order columns must make rows unique for the result to be
-deterministic.
+joined back. The sorted layout is checkpointed once, so the sizes and the local numbers
+come from the same physical partitions even if a task is retried or AQE
+coalesces partitions differently in the two passes. The order columns must
+make rows unique for the result to be deterministic.
 """
 
 from __future__ import annotations
@@ -21,9 +23,12 @@ def _partitions(df: DataFrame) -> int:
 def consecutive_rank(df: DataFrame, order: list[Column], name: str = "rank",
                      start: int | Column = 1) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` across the whole table."""
+    from attar.sources.storage import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     n = _partitions(df)
-    sorted_parts = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                    .withColumn("_pid", F.spark_partition_id())
+    layout = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    sorted_parts = (layout.withColumn("_pid", F.spark_partition_id())
                     .withColumn("_mid", F.monotonically_increasing_id()))
     # Local position: monotonically_increasing_id packs the partition id in the
     # upper bits and the in-partition position (in sorted order) in the lower 33.
