@@ -25,8 +25,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory. Only a
     local-mode session without one gets a fresh temporary folder (as in tests).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -38,3 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint root that no earlier run used."""
     return f"{checkpoint_root(spark)}/attar-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a directory (see checkpoint_root)."""
+    return checkpoint_root(spark)

@@ -103,3 +103,122 @@ def remove_employees(staff, persons, notifications, requests, commands, branch_s
                 deleted = True
         out[c["seq"]] = (True, None, deleted)
     return staff, persons, notifications, requests, out
+
+
+PAYMENT = ("CASH/ONARRIVAL", "PAYPAL", "VISA", "DEBITCARD")
+
+
+def sales(tables: dict, commands: list[dict], names: tuple[str, ...]):
+    """Sale-family posts one at a time. tables: branch, cart, person, product, sales_invoice rows."""
+    stock = {}
+    for b in tables["branch"]:
+        for e in b["stock"] or []:
+            key = (b["branch_id"], e["product_id"])
+            q = e["available_quantity"] or 0
+            stock[key] = max(stock.get(key, q), q)
+    carts = {}
+    for c in tables["cart"]:
+        lk = str(c["customer_id"]) if c["customer_id"] is not None else f"cart:{c['cart_id']}"
+        carts[(lk, c["branch_id"])] = {"cart_id": c["cart_id"], "customer_id": c["customer_id"],
+                                       "creation_time": c["creation_time"],
+                                       "lines": {l["product_id"]: l["quantity"] for l in c["lines"] or []}}
+    customers = {p["customer_id"] for p in tables["person"] if p["customer_id"] is not None}
+    products = {p["product_id"]: p for p in tables["product"]}
+    counter = {k: v["available_quantity"] for k, v in products.items()}
+    touched_counter = set()
+    inv_ids = {i["invoice_id"] for i in tables["sales_invoice"]}
+    per_cb = {}
+    for i in tables["sales_invoice"]:
+        per_cb[(i["customer_id"], i["branch_id"])] = per_cb.get((i["customer_id"], i["branch_id"]), 0) + 1
+    next_cart = max([c["cart_id"] for c in tables["cart"]], default=0)
+    new_invoices, new_lines, out = [], [], {}
+    for c in distinct_posts(commands, *names):
+        cmd, seq = c["command"], c["seq"]
+        cust = c["customer_id"]
+        lk = str(cust) if cust is not None else f"post:{seq}"
+        b = 1 if cmd in ("edit_cart", "checkout_unreserved") else c["branch_id"]
+        prod = c["product_id"]
+        if cmd == "add_to_cart":
+            q = int_text(c["quantity"])
+            if q is None:
+                out[seq] = (False, "Quantity must be a number", None); continue
+            if q <= 0:
+                out[seq] = (False, "Quantity must be greater than zero", None); continue
+            if (b, prod) not in stock or b is None or prod is None:
+                out[seq] = (False, "Product not found", None); continue
+            have = stock[(b, prod)]
+            if q > have:
+                out[seq] = (False, f"Only {have} available", None); continue
+            if cust not in customers:
+                out[seq] = (False, "Unknown customer", None); continue
+            stock[(b, prod)] = have - q
+            cart = carts.get((lk, b))
+            if cart is None:
+                next_cart += 1
+                cart = carts[(lk, b)] = {"cart_id": next_cart, "customer_id": cust, "creation_time": c["ts"], "lines": {}}
+            cart["lines"][prod] = cart["lines"].get(prod, 0) + q
+            out[seq] = (True, None, cart["cart_id"])
+        elif cmd == "remove_from_cart":
+            cart = carts.get((lk, b)) if cust is not None else None
+            if cart is not None and prod in cart["lines"]:
+                q = cart["lines"].pop(prod)
+                if (b, prod) in stock:
+                    stock[(b, prod)] += q
+                out[seq] = (True, None, q)
+            else:
+                out[seq] = (False, "Not in cart", 0)
+        elif cmd == "checkout":
+            pm = (c["payment_method"] or "").strip().upper()
+            if pm not in PAYMENT:
+                out[seq] = (False, "Invalid payment method", None, None); continue
+            cart = carts.get((lk, b)) if cust is not None else None
+            if cart is None or not cart["lines"]:
+                out[seq] = (False, "Cart is empty", None, None); continue
+            total = sum((products[p]["price"] or 0) * q if p in products else 0 for p, q in cart["lines"].items())
+            n = per_cb.get((cust, b), 0) + 1
+            while f"{cust}-{n:04d}" in inv_ids:
+                n += 1
+            iid = f"{cust}-{n:04d}"
+            inv_ids.add(iid)
+            per_cb[(cust, b)] = per_cb.get((cust, b), 0) + 1
+            new_invoices.append((iid, cust, b, c["ts"], Decimal(total).quantize(Decimal("0.01")), pm))
+            new_lines += [(iid, p, q) for p, q in cart["lines"].items()]
+            del carts[(lk, b)]
+            out[seq] = (True, None, iid, Decimal(total).quantize(Decimal("0.01")))
+        elif cmd == "edit_cart":
+            act = c["action"]
+            if act not in ("add", "remove"):
+                out[seq] = (False, "Unknown action"); continue
+            if act == "add":
+                q = int32_text(c["quantity"])
+                if q is None:
+                    out[seq] = (False, "Quantity must be a number"); continue
+                if prod not in products:
+                    out[seq] = (False, "Product not found"); continue
+                cart = carts.get((lk, b))
+                if cart is None:
+                    next_cart += 1
+                    cart = carts[(lk, b)] = {"cart_id": next_cart, "customer_id": cust, "creation_time": c["ts"], "lines": {}}
+                cart["lines"][prod] = cart["lines"].get(prod, 0) + q
+            else:
+                cart = carts.get((lk, b)) if cust is not None else None
+                if cart is not None:
+                    cart["lines"].pop(prod, None)
+            out[seq] = (True, None)
+        elif cmd == "checkout_unreserved":
+            cart = carts.get((lk, b)) if cust is not None else None
+            if cart is None:
+                out[seq] = (False, "No cart", None); continue
+            iid = f"L{seq}"
+            new_invoices.append((iid, cust, 1, c["ts"], None, "CASH/ONARRIVAL"))
+            for p, q in cart["lines"].items():
+                new_lines.append((iid, p, q))
+                if p in counter:
+                    counter[p] = (counter[p] or 0) - q
+                    touched_counter.add(p)
+            cart["lines"] = {}
+            out[seq] = (True, None, iid)
+    final_carts = sorted((v["cart_id"], v["customer_id"], k[1], v["creation_time"],
+                          tuple(sorted(v["lines"].items()))) for k, v in carts.items())
+    return {"outcomes": out, "stock": stock, "carts": final_carts, "new_invoices": new_invoices,
+            "new_lines": new_lines, "counter": {p: counter[p] for p in touched_counter}}
