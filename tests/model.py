@@ -222,3 +222,173 @@ def sales(tables: dict, commands: list[dict], names: tuple[str, ...]):
                           tuple(sorted(v["lines"].items()))) for k, v in carts.items())
     return {"outcomes": out, "stock": stock, "carts": final_carts, "new_invoices": new_invoices,
             "new_lines": new_lines, "counter": {p: counter[p] for p in touched_counter}}
+
+
+def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
+    """Replenishment-family posts one at a time; returns outcomes, requests, stock and notifications."""
+    reqs = {r["request_id"]: dict(r) for r in tables["order_request"]}
+    staff = tables["staff"]
+    products = {p["product_id"]: p for p in tables["product"]}
+    suppliers = {s["supplier_id"] for s in tables["shop_supplier"]}
+    wstock = {}
+    for w in tables["warehouse"]:
+        for e in w["stock"] or []:
+            k = (w["warehouse_id"], e["product_id"])
+            q = e["available_quantity"] or 0
+            wstock[k] = max(wstock.get(k, q), q)
+    bstock_credit = {}
+    next_req = max([r["request_id"] for r in tables["order_request"]], default=0)
+    po_nums = [int(r["purchase_order"]["order_id"][2:]) for r in tables["order_request"]
+               if r["purchase_order"] and re.fullmatch(r"PO[0-9]+", r["purchase_order"]["order_id"] or "")]
+    next_po = max(po_nums, default=0)
+    out, touched = {}, set()
+    notes_out = []
+
+    def min_staff(cat, col, val):
+        ids = [s["staff_id"] for s in staff if s["category"] == cat and s[col] == val and val is not None]
+        return min(ids) if ids else None
+
+    def pname(pid):
+        p = products.get(pid)
+        return (p["product_name"] if p and p["product_name"] is not None else pid)
+
+    for c in distinct_posts(commands, *names):
+        cmd, seq, ts = c["command"], c["seq"], c["ts"]
+        note = c["notes"]
+        n = note or ""
+        if cmd == "request_reorder":
+            q = int32_text(c["quantity"])
+            emp = next((s for s in staff if s["staff_id"] == c["employee_id"] and s["category"] in EMP
+                        and s["branch_id"] is not None), None)
+            whs = sorted(w["warehouse_id"] for w in tables["warehouse"]
+                         if emp is not None and w["branch_id"] == emp["branch_id"])
+            if q is None:
+                out[seq] = (False, "Invalid quantity", None); continue
+            if emp is None:
+                out[seq] = (False, "Unknown employee", None); continue
+            if c["product_id"] not in products:
+                out[seq] = (False, "Product not found", None); continue
+            if not whs:
+                out[seq] = (False, "No warehouse assigned to this branch", None); continue
+            next_req += 1
+            bm = min_staff("branchManager", "branch_id", emp["branch_id"])
+            reqs[next_req] = {"request_id": next_req, "product_id": c["product_id"], "branch_id": emp["branch_id"],
+                              "warehouse_id": whs[0], "employee_id": c["employee_id"], "branch_manager_id": bm,
+                              "warehouse_manager_id": None, "request_quantity": q, "request_date": ts,
+                              "branch_manager_response_date": None, "warehouse_response_date": None,
+                              "req_status": "PENDING_BRANCH_MANAGER", "rejection_reason": None, "notes": None,
+                              "purchase_order": None}
+            touched.add(next_req)
+            if bm is not None:
+                notes_out.append((None, bm, "request_pending_action",
+                                  f"New reorder request #{next_req} for {pname(c['product_id'])} ({q} items) from employee {c['employee_id']}"))
+            out[seq] = (True, None, next_req)
+            continue
+        r = reqs.get(c["request_id"])
+        act = c["action"]
+        if cmd in ("branch_decision", "transfer_decision") and act not in ("approve", "reject"):
+            out[seq] = (False, "Unknown action", None); continue
+        if cmd == "purchase_decision" and act not in ("purchase", "reject"):
+            out[seq] = (False, "Unknown action", None); continue
+        key = None if r is None else (r["warehouse_id"], r["product_id"])
+        if cmd == "branch_decision":
+            if r is None or r["req_status"] != "PENDING_BRANCH_MANAGER":
+                out[seq] = (False, "Not pending", None); continue
+            r["branch_manager_response_date"] = ts
+            if act == "reject":
+                r["req_status"] = "REJECTED"; r["rejection_reason"] = n; r["notes"] = n
+                if r["employee_id"] is not None:
+                    notes_out.append((r["employee_id"], None, "request_rejected",
+                                      f"Your reorder request #{r['request_id']} for {pname(r['product_id'])} was rejected. Reason: {n}"))
+            else:
+                have = wstock.get(key, 0)
+                if have >= r["request_quantity"]:
+                    r["req_status"] = "PENDING_WAREHOUSE_EMPLOYEE"; r["notes"] = n
+                    for s in sorted((s["staff_id"] for s in staff if s["category"] == "warehouseEmployee"
+                                     and s["warehouse_id"] == r["warehouse_id"] and s["warehouse_id"] is not None)):
+                        notes_out.append((s, None, "request_pending_action",
+                                          f"New transfer request #{r['request_id']}: Move {r['request_quantity']} items of {pname(r['product_id'])} to Branch {r['branch_id']}"))
+                else:
+                    r["req_status"] = "PENDING_WAREHOUSE_MANAGER"
+                    r["notes"] = f"Not Enough Product Amount In Warehouse ({have}/{r['request_quantity']}). {n}"
+                    wm = min_staff("warehouseManager", "warehouse_id", r["warehouse_id"])
+                    if wm is not None:
+                        r["warehouse_manager_id"] = wm
+                        notes_out.append((None, wm, "request_pending_action",
+                                          f"Purchase needed: Request #{r['request_id']} for {r['request_quantity']} items of {pname(r['product_id'])} (Current stock: {have})"))
+            touched.add(r["request_id"])
+            out[seq] = (True, None, r["req_status"])
+        elif cmd == "transfer_decision":
+            if r is None or r["req_status"] != "PENDING_WAREHOUSE_EMPLOYEE":
+                out[seq] = (False, "Not pending", None); continue
+            if act == "reject":
+                r["req_status"] = "REJECTED"; r["warehouse_response_date"] = ts; r["rejection_reason"] = note
+                if r["branch_manager_id"] is not None:
+                    notes_out.append((None, r["branch_manager_id"], "request_rejected",
+                                      f"Transfer request #{r['request_id']} for {pname(r['product_id'])} was rejected by warehouse. Reason: {n}"))
+            else:
+                have = wstock.get(key, 0)
+                if have < r["request_quantity"]:
+                    out[seq] = (False, "Not enough stock", None); continue
+                wstock[key] = have - r["request_quantity"]
+                bk = (r["branch_id"], r["product_id"])
+                bstock_credit[bk] = bstock_credit.get(bk, 0) + r["request_quantity"]
+                r["req_status"] = "APPROVED"; r["warehouse_response_date"] = ts; r["notes"] = note
+                msg = f"Your reorder request #{r['request_id']} for {pname(r['product_id'])} has been approved and stock transferred"
+                if r["employee_id"] is not None:
+                    notes_out.append((r["employee_id"], None, "request_approved", msg))
+                if r["branch_manager_id"] is not None:
+                    notes_out.append((None, r["branch_manager_id"], "request_approved", msg))
+            touched.add(r["request_id"])
+            out[seq] = (True, None, r["req_status"])
+        elif cmd == "purchase_decision":
+            if r is None or r["req_status"] != "PENDING_WAREHOUSE_MANAGER":
+                out[seq] = (False, "Not pending", None); continue
+            if act == "reject":
+                r["req_status"] = "REJECTED"; r["warehouse_response_date"] = ts; r["rejection_reason"] = note
+                msg = f"Purchase request #{r['request_id']} rejected. Reason: {n}"
+                if r["branch_manager_id"] is not None:
+                    notes_out.append((None, r["branch_manager_id"], "request_rejected", msg))
+                if r["employee_id"] is not None:
+                    notes_out.append((r["employee_id"], None, "request_rejected", msg))
+                touched.add(r["request_id"])
+                out[seq] = (True, None, None)
+                continue
+            bought = int32_text(c["quantity"])
+            price = (products.get(r["product_id"]) or {}).get("price") or Decimal(0)
+            if c["supplier_id"] not in suppliers or bought is None or c["order_status"] not in ("DONE", "ON-WAY") \
+                    or abs(price * bought) >= 10**8:
+                out[seq] = (False, "Invalid order", None); continue
+            cost = (price * bought).quantize(Decimal("0.01"))
+            next_po += 1
+            oid = f"PO{next_po:04d}"
+            if c["order_status"] == "DONE":
+                wstock[key] = wstock.get(key, 0) + bought
+                if wstock[key] >= r["request_quantity"]:
+                    wstock[key] -= r["request_quantity"]
+                    bk = (r["branch_id"], r["product_id"])
+                    bstock_credit[bk] = bstock_credit.get(bk, 0) + r["request_quantity"]
+            r["req_status"] = "APPROVED"; r["warehouse_response_date"] = ts
+            r["purchase_order"] = {"order_id": oid, "supplier_id": c["supplier_id"], "order_date": ts.date(),
+                                   "order_status": c["order_status"], "order_cost": cost, "product_quantity": bought}
+            r["notes"] = (r["notes"] or "") + f" | Purchase Order {oid} {c['order_status']} - Cost: ${cost}"
+            msg = f"Purchase Order {oid} created ({c['order_status']}) for {bought} items of {pname(r['product_id'])} - Total Cost: ${cost}"
+            if r["branch_manager_id"] is not None:
+                notes_out.append((None, r["branch_manager_id"], "purchase_order_created", msg))
+            if r["employee_id"] is not None:
+                notes_out.append((r["employee_id"], None, "purchase_order_created", msg))
+            touched.add(r["request_id"])
+            out[seq] = (True, None, oid)
+        elif cmd == "reject_request":
+            if r is None or r["req_status"] in (None, "APPROVED", "REJECTED"):
+                out[seq] = (False, "Not pending"); continue
+            r["req_status"] = "REJECTED"; r["branch_manager_id"] = c["manager_id"]
+            r["branch_manager_response_date"] = ts
+            r["notes"] = (r["notes"] or "") + " | Manager note: " + n
+            if r["employee_id"] is not None:
+                notes_out.append((r["employee_id"], None, "request_rejected",
+                                  f"Your reorder request #{r['request_id']} has been rejected. Reason: {n}"))
+            touched.add(r["request_id"])
+            out[seq] = (True, None)
+    return {"outcomes": out, "requests": reqs, "wstock": wstock, "credits": bstock_credit,
+            "touched": touched, "notifications": notes_out}
