@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs."""
