@@ -20,11 +20,24 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(conf))
 
 
+# Inputs up to this many rows are numbered by one ordered window: one task
+# sorting a bounded number of rows beats a checkpoint and two extra passes.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
 def consecutive_rank(df: DataFrame, order: list[Column], name: str = "rank",
-                     start: int | Column = 1) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order`` across the whole table."""
+                     start: int | Column = 1, single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+    """Add ``name`` = start, start+1, ... following ``order`` across the whole table.
+
+    The row count is checked first; only an input proven small is numbered in one task.
+    """
     from attar.sources.storage import checkpoint_root
 
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if df.count() <= single_task_limit:
+        w = Window.orderBy(*order)
+        return df.withColumn(name, (start_col - 1 + F.row_number().over(w)).cast("bigint"))
+
     checkpoint_root(df.sparkSession)
     n = _partitions(df)
     layout = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
@@ -38,7 +51,6 @@ def consecutive_rank(df: DataFrame, order: list[Column], name: str = "rank",
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_off"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (sorted_parts.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (start_col + F.coalesce(F.col("_off"), F.lit(0)) + local).cast("bigint"))
             .drop("_pid", "_mid", "_off"))

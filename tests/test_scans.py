@@ -2,17 +2,20 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from attar.functions.numbering import consecutive_rank
 from attar.functions.scan import running
 
 
-def test_consecutive_rank_is_dense_and_ordered(spark):
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["distributed", "single-task"])
+def test_consecutive_rank_is_dense_and_ordered(spark, limit):
     rng = random.Random(7)
     rows = [(rng.choice([None, 1, 2, 3]), i) for i in rng.sample(range(10_000), 3000)]
     df = spark.createDataFrame(rows, "k int, seq long")
-    got = {(r.k, r.seq): r.rank for r in consecutive_rank(df, [F.col("k"), F.col("seq")]).collect()}
+    ranked = consecutive_rank(df, [F.col("k"), F.col("seq")], single_task_limit=limit)
+    got = {(r.k, r.seq): r.rank for r in ranked.collect()}
     order = sorted(rows, key=lambda t: (t[0] is not None, t[0] or 0, t[1]))
     assert [got[t] for t in order] == list(range(1, len(rows) + 1))
 
@@ -38,3 +41,9 @@ def test_exclusive_running_values(spark):
     out = running(df, [], ["seq"], sums={"s": F.col("v")}, maxes={"m": F.col("v")}, inclusive=False, chunk=2)
     got = [(r.s, r.m) for r in out.orderBy("seq").collect()]
     assert got == [(0, None), (5, 5), (4, 5), (11, 7), (18, 7)]
+
+
+def test_running_small_groups_take_the_window_path(spark):
+    df = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (2, 1, 10)], "k int, seq long, v int")
+    out = running(df, ["k"], ["seq"], sums={"s": F.col("v")})
+    assert sorted((r.k, r.seq, r.s) for r in out.collect()) == [(1, 1, 2), (1, 2, 5), (2, 1, 10)]
