@@ -18,18 +18,43 @@ from attar.sources.storage import new_run_folder
 
 
 def persist(spark: SparkSession, name: str, result: ChangeResult, tables: tuple[str, ...],
-            columns: list[str]) -> DataFrame:
-    """Write the changed tables and the outcomes; return the outcomes as written."""
+            columns: list[str], appended: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write the changed state tables, the appended fact rows and the outcomes.
+
+    State tables (stock, carts, staff, requests...) are written whole under
+    ``tables``; append-only facts (invoices, their lines) are written as the
+    new rows only under ``appended``, partitioned by month like the snapshot,
+    so a batch of posts never rewrites the fact history. Returns the outcomes
+    as written.
+    """
     folder = new_run_folder(spark, name)
-    changed = {t: getattr(result.shop, t) for t in tables}
-    write_snapshot(changed, f"{folder}/tables", verify=False)
+    if tables:
+        write_snapshot({t: getattr(result.shop, t) for t in tables}, f"{folder}/tables", verify=False)
+    if appended:
+        write_appended(appended, f"{folder}/appended")
     result.outcomes.select(*columns).write.parquet(f"{folder}/outcomes")
     return spark.read.parquet(f"{folder}/outcomes")
 
 
-def _sales(spark, folder, name, command, tables, columns):
+def write_appended(rows: dict[str, DataFrame], target: str) -> None:
+    """New invoice rows by invoice month, new lines by the month of their (new) invoice."""
+    inv = rows.get("sales_invoice")
+    if inv is not None:
+        inv.withColumn("month", F.date_format("invoice_date", "yyyy-MM")).write.partitionBy("month") \
+            .parquet(f"{target}/sales_invoice")
+    lines = rows.get("invoice_product")
+    if lines is not None:
+        months = inv.select("invoice_id", F.date_format("invoice_date", "yyyy-MM").alias("month")) \
+            if inv is not None else None
+        out = lines.join(months, "invoice_id", "left") if months is not None else lines.withColumn("month", F.lit(None))
+        out.write.partitionBy("month").parquet(f"{target}/invoice_product")
+
+
+def _sales(spark, folder, name, command, tables, columns, append_facts=False):
     res = sales.apply_sales(load_tables(spark, folder), (command,))
-    return persist(spark, name, res, tables, columns)
+    appended = ({"sales_invoice": res.extra["new_invoices"], "invoice_product": res.extra["new_lines"]}
+                if append_facts else None)
+    return persist(spark, name, res, tables, columns, appended)
 
 
 def add_to_cart(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +68,8 @@ def remove_from_cart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checkout(spark: SparkSession, folder: str) -> DataFrame:
-    return _sales(spark, folder, "checkout", "checkout", ("sales_invoice", "invoice_product", "cart"),
-                  ["seq", "accepted", "reason", "invoice_id", "total_amount"])
+    return _sales(spark, folder, "checkout", "checkout", ("cart",),
+                  ["seq", "accepted", "reason", "invoice_id", "total_amount"], append_facts=True)
 
 
 def edit_unreserved_cart(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,18 +78,19 @@ def edit_unreserved_cart(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkout_unreserved(spark: SparkSession, folder: str) -> DataFrame:
     return _sales(spark, folder, "checkout_unreserved", "checkout_unreserved",
-                  ("sales_invoice", "invoice_product", "product", "cart"), ["seq", "accepted", "reason", "invoice_id"])
+                  ("product", "cart"), ["seq", "accepted", "reason", "invoice_id"], append_facts=True)
 
 
 def sale_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Adds, removes and checkouts interleaved; one receipt row per invoice created."""
     res = sales.apply_sales(load_tables(spark, folder), ("add_to_cart", "remove_from_cart", "checkout"))
     run = new_run_folder(spark, "sale_flow")
-    write_snapshot({t: getattr(res.shop, t) for t in ("branch", "cart", "sales_invoice", "invoice_product")},
-                   f"{run}/tables", verify=False)
+    write_snapshot({t: getattr(res.shop, t) for t in ("branch", "cart")}, f"{run}/tables", verify=False)
+    write_appended({"sales_invoice": res.extra["new_invoices"], "invoice_product": res.extra["new_lines"]},
+                   f"{run}/appended")
     res.outcomes.write.parquet(f"{run}/outcomes")
-    inv = res.extra["new_invoices"]
-    lines = (res.extra["new_lines"].groupBy("invoice_id")
+    inv = spark.read.parquet(f"{run}/appended/sales_invoice").drop("month")
+    lines = (spark.read.parquet(f"{run}/appended/invoice_product").groupBy("invoice_id")
              .agg(F.count("*").alias("line_count"), F.sum("quantity").cast("bigint").alias("units")))
     receipts = (inv.join(lines, "invoice_id", "left")
                 .select("invoice_id", "customer_id", "branch_id", "invoice_date", "payment_method", "total_amount",
