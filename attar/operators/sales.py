@@ -77,12 +77,13 @@ GROUP BY b.branch_id, b.branch_name, b.branch_location
 def period_sales(shop: Shop, as_of, period: str = "monthly") -> DataFrame:
     """Sales of each branch in the day, month or year of as_of, plus a chain row (branch_id null)."""
     counted = shop.sales_invoice.where(in_sales_period(F.col("invoice_date"), as_of, period))
-    per_branch = counted.groupBy("branch_id").agg(F.sum("total_amount").alias("s"))
-    branches = (shop.branch.select("branch_id").join(per_branch, "branch_id", "left")
+    # One scan and one aggregation: rollup yields the per-branch sums and the chain total
+    # (grouping id 1), which also counts invoices of unknown or null branches.
+    sums = (counted.rollup("branch_id").agg(F.sum("total_amount").alias("s"), F.grouping_id().alias("_g")))
+    branches = (shop.branch.select("branch_id").join(sums.where(F.col("_g") == 0), "branch_id", "left")
                 .select("branch_id", _zero_money(F.col("s")).alias("period_sales")))
-    # The chain total folds the per-branch partial sums, so the fact table is scanned once.
-    chain = per_branch.agg(_zero_money(F.sum("s")).alias("period_sales")) \
-        .select(F.lit(None).cast("int").alias("branch_id"), "period_sales")
+    chain = sums.where(F.col("_g") == 1).select(F.lit(None).cast("int").alias("branch_id"),
+                                                _zero_money(F.col("s")).alias("period_sales"))
     return branches.unionByName(chain)
 
 
@@ -172,33 +173,32 @@ SELECT rank, branch_id, branch_name, branch_location, total_customers, total_pur
 
 
 def product_units_in_period(shop: Shop, as_of, period: str) -> DataFrame:
-    """Units per (invoice branch_id, product_id) over lines of invoices counted in the period."""
+    """Units per (branch_id, product_id) and per product over the chain (_g = 1), from one aggregation."""
     invoices = (shop.sales_invoice.where(in_sales_period(F.col("invoice_date"), as_of, period))
                 .select("invoice_id", "branch_id"))
     lines = (shop.invoice_product.join(shop.product.select("product_id"), "product_id", "left_semi")
              .select("invoice_id", "product_id", "quantity"))
     return (lines.join(invoices, "invoice_id")
-            .groupBy("branch_id", "product_id")
-            .agg(F.sum("quantity").cast("bigint").alias("units")))
+            .rollup("product_id", "branch_id")
+            .agg(F.sum("quantity").cast("bigint").alias("units"), F.grouping_id().alias("_g"))
+            .where(F.col("_g") <= 1))
 
 
 def _pick_products(shop: Shop, as_of, period: str, best: bool) -> DataFrame:
     units = product_units_in_period(shop, as_of, period)
     key = -F.col("units") if best else F.col("units")
-
-    def pick(df: DataFrame, group: list[str]) -> DataFrame:
-        # min over (ordering key, product_id) picks the winner and breaks ties by
-        # the smaller id as one partial-aggregatable aggregate, no sort needed.
-        agg = F.min(F.struct(key.alias("k"), F.col("product_id").alias("p"), F.col("units").alias("u")))
-        out = df.groupBy(*group).agg(agg.alias("m")) if group else df.agg(agg.alias("m"))
-        return out.select(*group, F.col("m.p").alias("product_id"), F.col("m.u").alias("total_sold"))
-
-    per_branch = pick(units.join(shop.branch.select("branch_id"), "branch_id", "left_semi"), ["branch_id"])
-    chain_units = units.groupBy("product_id").agg(F.sum("units").cast("bigint").alias("units"))
-    chain = (pick(chain_units, []).where(F.col("product_id").isNotNull())
-             .select(F.lit(None).cast("int").alias("branch_id"), "product_id", "total_sold"))
+    # min over (ordering key, product_id) picks the winner and breaks ties by the
+    # smaller id as one partial-aggregatable aggregate, no sort needed.
+    agg = F.min(F.struct(key.alias("k"), F.col("product_id").alias("p"), F.col("units").alias("u"))).alias("m")
+    # Both picks in one aggregation over the rollup: key (_g, branch_id), where _g = 1 is the chain.
+    picked = units.groupBy("_g", "branch_id").agg(agg)
+    per_branch = (picked.where(F.col("_g") == 0).select("branch_id", "m")
+                  .join(shop.branch.select("branch_id"), "branch_id", "left_semi"))
+    chain = picked.where(F.col("_g") == 1).select(F.lit(None).cast("int").alias("branch_id"), "m")
     names = shop.product.select("product_id", "product_name")
-    return (per_branch.unionByName(chain).join(names, "product_id")
+    return (per_branch.unionByName(chain)
+            .select("branch_id", F.col("m.p").alias("product_id"), F.col("m.u").alias("total_sold"))
+            .join(names, "product_id")
             .select("branch_id", "product_id", "product_name", "total_sold"))
 
 
