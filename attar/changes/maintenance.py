@@ -31,22 +31,49 @@ def mark_notifications_read(shop: Shop) -> ChangeResult:
     return ChangeResult(shop.replace(notification=notification), outcomes)
 
 
+# Source defaults of omitted (or null) columns when rows are appended, per table.
+APPEND_DEFAULTS = {
+    "notification": {"is_read": "false", "created_date": "now"},
+    "order_request": {"request_date": "now", "req_status": "'PENDING_BRANCH_MANAGER'"},
+}
+# Tables whose key is assigned on append (one above the current maximum, in seq order).
+APPEND_KEYS = {"notification": "notification_id", "order_request": "request_id", "cart": "cart_id",
+               "person": "person_id", "staff": "staff_id"}
+
+
+def append_rows(table: str, existing: DataFrame, new_rows: DataFrame, now) -> DataFrame:
+    """Existing rows followed by new rows with the table's columns and source defaults.
+
+    ``new_rows`` has a unique ``seq`` and any subset of the table's columns. An
+    auto-numbered key is assigned as m + rank by seq; omitted columns take the
+    source default (false, the time ``now``, the initial request status) or null.
+    Nothing is deduplicated.
+    """
+    schema = SCHEMAS[table]
+    key = APPEND_KEYS.get(table)
+    defaults = APPEND_DEFAULTS.get(table, {})
+    cols = []
+    for f in schema.fields:
+        if f.name == key:
+            continue
+        given = F.col(f.name) if f.name in new_rows.columns else F.lit(None)
+        d = defaults.get(f.name)
+        fallback = (F.lit(now).cast(f.dataType) if d == "now" else F.expr(d).cast(f.dataType)) if d else None
+        value = F.coalesce(given.cast(f.dataType), fallback) if fallback is not None else given.cast(f.dataType)
+        cols.append(value.alias(f.name))
+    filled = new_rows.select("seq", *cols)
+    if key is not None:
+        filled = with_offset(consecutive_rank(filled, [F.col("seq")], "_r"), max_or_zero(existing, key), "_r", key)
+    return existing.unionByName(filled.select(*schema.fieldNames()))
+
+
 def append_notifications(notification: DataFrame, new_rows: DataFrame, now) -> DataFrame:
     """Existing notifications followed by new rows numbered m + rank by seq, with defaults.
 
     ``new_rows`` has a unique ``seq`` and any subset of the notification columns
     except the id; null or omitted is_read becomes false, created_date becomes now.
     """
-    schema = SCHEMAS["notification"]
-    cols = [f for f in schema.fields if f.name != "notification_id"]
-    filled = new_rows.select("seq", *[
-        (F.col(f.name) if f.name in new_rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in cols])
-    filled = filled.withColumn("is_read", F.coalesce("is_read", F.lit(False))) \
-        .withColumn("created_date", F.coalesce("created_date", F.lit(now).cast("timestamp_ntz")))
-    numbered = with_offset(consecutive_rank(filled, [F.col("seq")], "_r"),
-                           max_or_zero(notification, "notification_id"), "_r", "notification_id")
-    return notification.unionByName(numbered.select(*schema.fieldNames()))
+    return append_rows("notification", notification, new_rows, now)
 
 
 def delete_invoices(shop: Shop, invoice_ids: DataFrame) -> ChangeResult:

@@ -366,3 +366,30 @@ SELECT role, id,
   id AS parsed_id
 FROM u
 """
+
+
+def rows_for_staff(df: DataFrame, shop: Shop, staff_ids: DataFrame, branch_col: str = "branch_id",
+                   warehouse_col: str = "warehouse_id") -> DataFrame:
+    """Rows of ``df`` at the site of any of the given staff (column ``staff_id``).
+
+    Branch staff see the rows whose ``branch_col`` is their branch, warehouse
+    staff those whose ``warehouse_col`` is their warehouse; staff without a site
+    see nothing. This is the data half of site scoping, not an access control.
+    """
+    who = staff_ids.select("staff_id").distinct().join(shop.staff, "staff_id")
+    branches = (who.where(F.col("category").isin("branchEmployee", "branchManager") & F.col("branch_id").isNotNull())
+                .select(F.col("branch_id").alias("_site")).distinct())
+    warehouses = (who.where(F.col("category").isin("warehouseEmployee", "warehouseManager")
+                            & F.col("warehouse_id").isNotNull())
+                  .select(F.col("warehouse_id").alias("_site")).distinct())
+    keep = F.lit(False)
+    out = df
+    if branch_col in df.columns:
+        out = out.join(branches.withColumn("_b", F.lit(True)), out[branch_col] == branches["_site"], "left") \
+            .drop("_site")
+        keep = keep | F.coalesce(F.col("_b"), F.lit(False))
+    if warehouse_col in df.columns:
+        out = out.join(warehouses.withColumn("_w", F.lit(True)), out[warehouse_col] == warehouses["_site"], "left") \
+            .drop("_site")
+        keep = keep | F.coalesce(F.col("_w"), F.lit(False))
+    return out.where(keep).select(*df.columns)
