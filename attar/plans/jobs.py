@@ -312,3 +312,11 @@ def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     from attar.sources.storage import new_run_folder
 
     return write(_shop(spark, folder), new_run_folder(spark, "snapshot"))
+
+
+# reconciliation
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per (branch, product) on shelf, in carts and on new invoices, before and after the sale posts."""
+    from attar.plans.reconciliation import stock_reconciliation as reconcile
+
+    return reconcile(_shop(spark, folder))
