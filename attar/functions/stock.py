@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,8 @@ def cart_line_rows(cart: DataFrame) -> DataFrame:
 def supplier_products(supplier: DataFrame) -> DataFrame:
     """(supplier_id, supplier_name, product_id) per listed product id."""
     return supplier.select("supplier_id", "supplier_name", F.explode("product_ids").alias("product_id"))
+
+
+def to_int32(value: Column) -> Column:
+    """A unit count as the tables' 32-bit integer. Counts beyond its range become the nearest value, so no post fails a batch."""
+    return F.least(F.greatest(value, F.lit(-2**31)), F.lit(2**31 - 1)).cast("int")

@@ -77,13 +77,12 @@ GROUP BY b.branch_id, b.branch_name, b.branch_location
 def period_sales(shop: Shop, as_of, period: str = "monthly") -> DataFrame:
     """Sales of each branch in the day, month or year of as_of, plus a chain row (branch_id null)."""
     counted = shop.sales_invoice.where(in_sales_period(F.col("invoice_date"), as_of, period))
-    # One scan and one aggregation: rollup yields the per-branch sums and the chain total
-    # (grouping id 1), which also counts invoices of unknown or null branches.
-    sums = (counted.rollup("branch_id").agg(F.sum("total_amount").alias("s"), F.grouping_id().alias("_g")))
-    branches = (shop.branch.select("branch_id").join(sums.where(F.col("_g") == 0), "branch_id", "left")
+    sums = counted.groupBy("branch_id").agg(F.sum("total_amount").alias("s"))
+    branches = (shop.branch.select("branch_id").join(sums, "branch_id", "left")
                 .select("branch_id", _zero_money(F.col("s")).alias("period_sales")))
-    chain = sums.where(F.col("_g") == 1).select(F.lit(None).cast("int").alias("branch_id"),
-                                                _zero_money(F.col("s")).alias("period_sales"))
+    # A global aggregate has a row even for a period without invoices. It also counts unknown and null branches.
+    chain = sums.agg(F.sum("s").alias("s")).select(F.lit(None).cast("int").alias("branch_id"),
+                                                   _zero_money(F.col("s")).alias("period_sales"))
     return branches.unionByName(chain)
 
 

@@ -281,7 +281,7 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
             touched.add(next_req)
             if bm is not None:
                 notes_out.append((None, bm, "request_pending_action",
-                                  f"New reorder request #{next_req} for {pname(c['product_id'])} ({q} items) from employee {c['employee_id']}"))
+                                  f"Request {next_req}: employee {c['employee_id']} wants {q} units of {pname(c['product_id'])}"))
             out[seq] = (True, None, next_req)
             continue
         r = reqs.get(c["request_id"])
@@ -299,7 +299,7 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
                 r["req_status"] = "REJECTED"; r["rejection_reason"] = n; r["notes"] = n
                 if r["employee_id"] is not None:
                     notes_out.append((r["employee_id"], None, "request_rejected",
-                                      f"Your reorder request #{r['request_id']} for {pname(r['product_id'])} was rejected. Reason: {n}"))
+                                      f"Request {r['request_id']}: turned down. {n}"))
             else:
                 have = wstock.get(key, 0)
                 if have >= r["request_quantity"]:
@@ -307,7 +307,7 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
                     for s in sorted((s["staff_id"] for s in staff if s["category"] == "warehouseEmployee"
                                      and s["warehouse_id"] == r["warehouse_id"] and s["warehouse_id"] is not None)):
                         notes_out.append((s, None, "request_pending_action",
-                                          f"New transfer request #{r['request_id']}: Move {r['request_quantity']} items of {pname(r['product_id'])} to Branch {r['branch_id']}"))
+                                          f"Request {r['request_id']}: send {r['request_quantity']} units of {pname(r['product_id'])} to branch {r['branch_id']}"))
                 else:
                     r["req_status"] = "PENDING_WAREHOUSE_MANAGER"
                     r["notes"] = f"Not Enough Product Amount In Warehouse ({have}/{r['request_quantity']}). {n}"
@@ -315,7 +315,7 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
                     if wm is not None:
                         r["warehouse_manager_id"] = wm
                         notes_out.append((None, wm, "request_pending_action",
-                                          f"Purchase needed: Request #{r['request_id']} for {r['request_quantity']} items of {pname(r['product_id'])} (Current stock: {have})"))
+                                          f"Request {r['request_id']}: buy {pname(r['product_id'])}, {r['request_quantity']} units wanted and {have} in stock"))
             touched.add(r["request_id"])
             out[seq] = (True, None, r["req_status"])
         elif cmd == "transfer_decision":
@@ -325,7 +325,7 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
                 r["req_status"] = "REJECTED"; r["warehouse_response_date"] = ts; r["rejection_reason"] = note
                 if r["branch_manager_id"] is not None:
                     notes_out.append((None, r["branch_manager_id"], "request_rejected",
-                                      f"Transfer request #{r['request_id']} for {pname(r['product_id'])} was rejected by warehouse. Reason: {n}"))
+                                      f"Request {r['request_id']}: the warehouse sends no {pname(r['product_id'])}. {n}"))
             else:
                 have = wstock.get(key, 0)
                 if have < r["request_quantity"]:
@@ -334,7 +334,7 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
                 bk = (r["branch_id"], r["product_id"])
                 bstock_credit[bk] = bstock_credit.get(bk, 0) + r["request_quantity"]
                 r["req_status"] = "APPROVED"; r["warehouse_response_date"] = ts; r["notes"] = note
-                msg = f"Your reorder request #{r['request_id']} for {pname(r['product_id'])} has been approved and stock transferred"
+                msg = f"Request {r['request_id']}: {pname(r['product_id'])} is on the branch's shelf"
                 if r["employee_id"] is not None:
                     notes_out.append((r["employee_id"], None, "request_approved", msg))
                 if r["branch_manager_id"] is not None:
@@ -346,7 +346,7 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
                 out[seq] = (False, "Not pending", None); continue
             if act == "reject":
                 r["req_status"] = "REJECTED"; r["warehouse_response_date"] = ts; r["rejection_reason"] = note
-                msg = f"Purchase request #{r['request_id']} rejected. Reason: {n}"
+                msg = f"Request {r['request_id']}: turned down. {n}"
                 if r["branch_manager_id"] is not None:
                     notes_out.append((None, r["branch_manager_id"], "request_rejected", msg))
                 if r["employee_id"] is not None:
@@ -356,8 +356,7 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
                 continue
             bought = int32_text(c["quantity"])
             price = (products.get(r["product_id"]) or {}).get("price") or Decimal(0)
-            if c["supplier_id"] not in suppliers or bought is None or c["order_status"] not in ("DONE", "ON-WAY") \
-                    or abs(price * bought) >= 10**8:
+            if c["supplier_id"] not in suppliers or bought is None or c["order_status"] not in ("DONE", "ON-WAY"):
                 out[seq] = (False, "Invalid order", None); continue
             cost = (price * bought).quantize(Decimal("0.01"))
             next_po += 1
@@ -370,9 +369,9 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
                     bstock_credit[bk] = bstock_credit.get(bk, 0) + r["request_quantity"]
             r["req_status"] = "APPROVED"; r["warehouse_response_date"] = ts
             r["purchase_order"] = {"order_id": oid, "supplier_id": c["supplier_id"], "order_date": ts.date(),
-                                   "order_status": c["order_status"], "order_cost": cost, "product_quantity": bought}
+                                   "order_status": c["order_status"], "order_cost": cost if abs(cost) < 10**8 else None, "product_quantity": bought}
             r["notes"] = (r["notes"] or "") + f" | Purchase Order {oid} {c['order_status']} - Cost: ${cost}"
-            msg = f"Purchase Order {oid} created ({c['order_status']}) for {bought} items of {pname(r['product_id'])} - Total Cost: ${cost}"
+            msg = f"Request {r['request_id']}: {bought} units of {pname(r['product_id'])} bought for {cost} ({oid}, {c['order_status']})"
             if r["branch_manager_id"] is not None:
                 notes_out.append((None, r["branch_manager_id"], "purchase_order_created", msg))
             if r["employee_id"] is not None:
@@ -387,7 +386,7 @@ def replenishment(tables: dict, commands: list[dict], names: tuple[str, ...]):
             r["notes"] = (r["notes"] or "") + " | Manager note: " + n
             if r["employee_id"] is not None:
                 notes_out.append((r["employee_id"], None, "request_rejected",
-                                  f"Your reorder request #{r['request_id']} has been rejected. Reason: {n}"))
+                                  f"Request {r['request_id']}: turned down. {n}"))
             touched.add(r["request_id"])
             out[seq] = (True, None)
     return {"outcomes": out, "requests": reqs, "wstock": wstock, "credits": bstock_credit,

@@ -261,7 +261,7 @@ class ShopModel:
                           "notes": None}
         if bm is not None:
             self.notify(None, bm, "request_pending_action",
-                        f"New reorder request #{rid} for {self.pname(c['product_id'])} ({q} items) from employee {c['employee_id']}",
+                        f"Request {rid}: employee {c['employee_id']} wants {q} units of {self.pname(c['product_id'])}",
                         rid, c["ts"])
         return True, None
 
@@ -275,7 +275,7 @@ class ShopModel:
         if c["action"] == "reject":
             r["req_status"] = "REJECTED"
             self.notify(r["employee_id"], None, "request_rejected",
-                        f"Your reorder request #{r['request_id']} for {self.pname(r['product_id'])} was rejected. Reason: {n}",
+                        f"Request {r['request_id']}: turned down. {n}",
                         r["request_id"], c["ts"])
             return True, None
         have = self.wstock.get((r["warehouse_id"], r["product_id"]), 0)
@@ -285,14 +285,14 @@ class ShopModel:
                             if s["category"] == "warehouseEmployee" and s["warehouse_id"] is not None
                             and s["warehouse_id"] == r["warehouse_id"]):
                 self.notify(s, None, "request_pending_action",
-                            f"New transfer request #{r['request_id']}: Move {r['request_quantity']} items of {self.pname(r['product_id'])} to Branch {r['branch_id']}",
+                            f"Request {r['request_id']}: send {r['request_quantity']} units of {self.pname(r['product_id'])} to branch {r['branch_id']}",
                             r["request_id"], c["ts"])
         else:
             r["req_status"] = "PENDING_WAREHOUSE_MANAGER"
             wm = self.min_staff("warehouseManager", "warehouse_id", r["warehouse_id"])
             if wm is not None:
                 self.notify(None, wm, "request_pending_action",
-                            f"Purchase needed: Request #{r['request_id']} for {r['request_quantity']} items of {self.pname(r['product_id'])} (Current stock: {have})",
+                            f"Request {r['request_id']}: buy {self.pname(r['product_id'])}, {r['request_quantity']} units wanted and {have} in stock",
                             r["request_id"], c["ts"])
         return True, None
 
@@ -312,7 +312,7 @@ class ShopModel:
         if c["action"] == "reject":
             r["req_status"] = "REJECTED"
             self.notify(None, r["branch_manager_id"], "request_rejected",
-                        f"Transfer request #{r['request_id']} for {self.pname(r['product_id'])} was rejected by warehouse. Reason: {n}",
+                        f"Request {r['request_id']}: the warehouse sends no {self.pname(r['product_id'])}. {n}",
                         r["request_id"], c["ts"])
             return True, None
         have = self.wstock.get(k, 0)
@@ -321,7 +321,7 @@ class ShopModel:
         self.wstock[k] = have - r["request_quantity"]
         self._credit(r)
         r["req_status"] = "APPROVED"
-        msg = f"Your reorder request #{r['request_id']} for {self.pname(r['product_id'])} has been approved and stock transferred"
+        msg = f"Request {r['request_id']}: {self.pname(r['product_id'])} is on the branch's shelf"
         self.notify(r["employee_id"], None, "request_approved", msg, r["request_id"], c["ts"])
         self.notify(None, r["branch_manager_id"], "request_approved", msg, r["request_id"], c["ts"])
         return True, None
@@ -335,19 +335,18 @@ class ShopModel:
         n = c["notes"] or ""
         if c["action"] == "reject":
             r["req_status"] = "REJECTED"
-            msg = f"Purchase request #{r['request_id']} rejected. Reason: {n}"
+            msg = f"Request {r['request_id']}: turned down. {n}"
             self.notify(None, r["branch_manager_id"], "request_rejected", msg, r["request_id"], c["ts"])
             self.notify(r["employee_id"], None, "request_rejected", msg, r["request_id"], c["ts"])
             return True, None
         bought = int32_text(c["quantity"])
         price = (self.products.get(r["product_id"]) or {}).get("price") or Decimal(0)
-        if c["supplier_id"] not in self.suppliers or bought is None or c["order_status"] not in ("DONE", "ON-WAY") \
-                or abs(price * bought) >= 10**8:
+        if c["supplier_id"] not in self.suppliers or bought is None or c["order_status"] not in ("DONE", "ON-WAY"):
             return False, "Invalid order"
         self.next_po += 1
         cost = (price * bought).quantize(Decimal("0.01"))
-        msg = (f"Purchase Order PO{self.next_po:04d} created ({c['order_status']}) for {bought} items of "
-               f"{self.pname(r['product_id'])} - Total Cost: ${cost}")
+        msg = (f"Request {r['request_id']}: {bought} units of {self.pname(r['product_id'])} bought for {cost} "
+               f"(PO{self.next_po:04d}, {c['order_status']})")
         self.notify(None, r["branch_manager_id"], "purchase_order_created", msg, r["request_id"], c["ts"])
         self.notify(r["employee_id"], None, "purchase_order_created", msg, r["request_id"], c["ts"])
         k = (r["warehouse_id"], r["product_id"])
@@ -365,6 +364,6 @@ class ShopModel:
             return False, "Not pending"
         r["req_status"] = "REJECTED"
         self.notify(r["employee_id"], None, "request_rejected",
-                    f"Your reorder request #{r['request_id']} has been rejected. Reason: {c['notes'] or ''}",
+                    f"Request {r['request_id']}: turned down. {c['notes'] or ''}",
                     r["request_id"], c["ts"])
         return True, None

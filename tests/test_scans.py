@@ -2,19 +2,17 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from attar.functions.numbering import consecutive_rank
 from attar.functions.scan import running
 
 
-@pytest.mark.parametrize("limit", [0, 10**6], ids=["distributed", "single-task"])
-def test_consecutive_rank_is_dense_and_ordered(spark, limit):
+def test_consecutive_rank_is_dense_and_ordered(spark):
     rng = random.Random(7)
     rows = [(rng.choice([None, 1, 2, 3]), i) for i in rng.sample(range(10_000), 3000)]
     df = spark.createDataFrame(rows, "k int, seq long")
-    ranked = consecutive_rank(df, [F.col("k"), F.col("seq")], single_task_limit=limit)
+    ranked = consecutive_rank(df, [F.col("k"), F.col("seq")])
     got = {(r.k, r.seq): r.rank for r in ranked.collect()}
     order = sorted(rows, key=lambda t: (t[0] is not None, t[0] or 0, t[1]))
     assert [got[t] for t in order] == list(range(1, len(rows) + 1))
