@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,17 @@ PIECE = T.StructType([
     T.StructField("ids_crc32", T.LongType()), T.StructField("ids", T.BinaryType())])
 
 
+class _KnownWords(dict):
+    """Ids by word; unknown words go to ``encode``."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        return self.encode(word)
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes, equal to the tokenizer's own.
 
@@ -52,7 +63,7 @@ class WordTokenizer:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.byte_letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.words: dict[str, bytes] = {}
+        self.words = _KnownWords(self._word)
         self.parts: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
@@ -79,8 +90,7 @@ class WordTokenizer:
     def __call__(self, text: str) -> bytes:
         if self.SEPARATORS.search(text) or any(s in text for s in self.special):
             return self._encode(text)
-        known, new = self.words.get, self._word
-        return b"".join([known(w) or new(w) for w in text.split()])
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 _tokenizers: dict[int, WordTokenizer] = {}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 FEATURE_BITS = 20
 WORD = re.compile(r"\w+")
-_MOST_WORDS = 500_000
+_MOST_WORDS = 100_000
 
 
 class _WordHashes(dict):
