@@ -28,15 +28,6 @@ def running(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Co
     sums = sums or {}
     maxes = maxes or {}
     frame_end = Window.currentRow if inclusive else -1
-    # Size check: when no key holds more than one chunk, a plain window per key is bounded.
-    largest = (df.groupBy(*keys).count().agg(F.max("count")).first()[0] if keys else df.count()) or 0
-    if largest <= chunk:
-        base = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-        w = base.rowsBetween(Window.unboundedPreceding, frame_end)
-        cols = [F.col(c) for c in df.columns]
-        cols += [F.coalesce(F.sum(e).over(w), F.lit(0)).alias(n) for n, e in sums.items()]
-        cols += [F.max(e).over(w).alias(n) for n, e in maxes.items()]
-        return df.select(*cols)
     vals = {f"_s_{n}": e for n, e in sums.items()} | {f"_m_{n}": e for n, e in maxes.items()}
     base = df.select("*", *[e.alias(n) for n, e in vals.items()])
     ranked = consecutive_rank(base, [F.col(c) for c in keys + order], "_r")

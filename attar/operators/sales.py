@@ -183,19 +183,22 @@ def product_units_in_period(shop: Shop, as_of, period: str) -> DataFrame:
             .where(F.col("_g") <= 1))
 
 
-def _pick_products(shop: Shop, as_of, period: str, best: bool) -> DataFrame:
-    units = product_units_in_period(shop, as_of, period)
-    key = -F.col("units") if best else F.col("units")
-    # min over (ordering key, product_id) picks the winner and breaks ties by the
-    # smaller id as one partial-aggregatable aggregate, no sort needed.
-    agg = F.min(F.struct(key.alias("k"), F.col("product_id").alias("p"), F.col("units").alias("u"))).alias("m")
-    # Both picks in one aggregation over the rollup: key (_g, branch_id), where _g = 1 is the chain.
-    picked = units.groupBy("_g", "branch_id").agg(agg)
-    per_branch = (picked.where(F.col("_g") == 0).select("branch_id", "m")
-                  .join(shop.branch.select("branch_id"), "branch_id", "left_semi"))
-    chain = picked.where(F.col("_g") == 1).select(F.lit(None).cast("int").alias("branch_id"), "m")
+def product_picks(shop: Shop, as_of, period: str) -> DataFrame:
+    """(_g, branch_id, best, worst) for every invoice branch (_g = 0) and the chain (_g = 1): structs with the product (p) and its units (u)."""
+    def first(key: F.Column) -> F.Column:
+        # The smallest (ordering key, product_id) is the winner, ties broken by the smaller id, without a sort.
+        return F.min(F.struct(key.alias("k"), F.col("product_id").alias("p"), F.col("units").alias("u")))
+
+    return (product_units_in_period(shop, as_of, period).groupBy("_g", "branch_id")
+            .agg(first(-F.col("units")).alias("best"), first(F.col("units")).alias("worst")))
+
+
+def _pick_products(shop: Shop, as_of, period: str, which: str) -> DataFrame:
+    picked = product_picks(shop, as_of, period).select("_g", "branch_id", F.col(which).alias("m"))
+    known = shop.branch.select(F.col("branch_id").alias("known"))
     names = shop.product.select("product_id", "product_name")
-    return (per_branch.unionByName(chain)
+    return (picked.join(known, F.col("branch_id") == F.col("known"), "left")
+            .where((F.col("_g") == 1) | F.col("known").isNotNull())
             .select("branch_id", F.col("m.p").alias("product_id"), F.col("m.u").alias("total_sold"))
             .join(names, "product_id")
             .select("branch_id", "product_id", "product_name", "total_sold"))
@@ -203,12 +206,12 @@ def _pick_products(shop: Shop, as_of, period: str, best: bool) -> DataFrame:
 
 def best_product(shop: Shop, as_of, period: str = "monthly") -> DataFrame:
     """Product with the most units sold in the period, per branch and for the chain."""
-    return _pick_products(shop, as_of, period, best=True)
+    return _pick_products(shop, as_of, period, "best")
 
 
 def worst_product(shop: Shop, as_of, period: str = "monthly") -> DataFrame:
     """Product with the fewest units among those that sold in the period, per branch and chain."""
-    return _pick_products(shop, as_of, period, best=False)
+    return _pick_products(shop, as_of, period, "worst")
 
 
 def _product_pick_sql(as_of, period: str, best: bool) -> str:

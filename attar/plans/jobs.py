@@ -10,7 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attar.operators import carts, quality, inventory, people, procurement, replenishment, sales
+from attar.operators import (baskets, carts, customers, inventory, people, planning, procurement, quality, replenishment,
+                             sales)
 from attar.plans import dashboards
 from attar.sources.shop import load_tables
 
@@ -29,12 +30,12 @@ def sales_per_branch(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_per_branch(_shop(spark, folder))
 
 
-def city_branch_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.city_branch_sales(_shop(spark, folder), DEFAULT_CITY)
+def city_branch_sales(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
+    return sales.city_branch_sales(_shop(spark, folder), city)
 
 
-def period_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.period_sales(_shop(spark, folder), DEFAULT_AS_OF, "monthly")
+def period_sales(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF, period: str = "monthly") -> DataFrame:
+    return sales.period_sales(_shop(spark, folder), as_of, period)
 
 
 def branch_sales_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,12 +54,12 @@ def branch_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return sales.top_branch(_shop(spark, folder), 25)
 
 
-def best_product(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.best_product(_shop(spark, folder), DEFAULT_AS_OF, "monthly")
+def best_product(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF, period: str = "monthly") -> DataFrame:
+    return sales.best_product(_shop(spark, folder), as_of, period)
 
 
-def worst_product(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.worst_product(_shop(spark, folder), DEFAULT_AS_OF, "monthly")
+def worst_product(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF, period: str = "monthly") -> DataFrame:
+    return sales.worst_product(_shop(spark, folder), as_of, period)
 
 
 def customer_invoice_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +70,8 @@ def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
     return sales.customer_statements(_shop(spark, folder))
 
 
-def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.top_customers(_shop(spark, folder), 5)
+def top_customers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return sales.top_customers(_shop(spark, folder), k)
 
 
 def branch_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,14 +265,14 @@ def recent_requests(spark: SparkSession, folder: str) -> DataFrame:
     return replenishment.recent_requests(_shop(spark, folder))
 
 
-def purchase_orders_in_period(spark: SparkSession, folder: str) -> DataFrame:
+def purchase_orders_in_period(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF, period: str = "month") -> DataFrame:
     # The month of the reference day: the day period alone is usually empty.
-    return procurement.purchase_orders_in_period(_shop(spark, folder), DEFAULT_AS_OF, "month")
+    return procurement.purchase_orders_in_period(_shop(spark, folder), as_of, period)
 
 
 # dashboards
-def branch_report(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.branch_report(_shop(spark, folder), DEFAULT_AS_OF, "monthly")
+def branch_report(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF, period: str = "monthly") -> DataFrame:
+    return dashboards.branch_report(_shop(spark, folder), as_of, period)
 
 
 def branch_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,3 +321,32 @@ def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     from attar.plans.reconciliation import stock_reconciliation as reconcile
 
     return reconcile(_shop(spark, folder))
+
+
+# customers, baskets and planning
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_retention(_shop(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return customers.customer_segments(_shop(spark, folder), as_of)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.bought_together(_shop(spark, folder))
+
+
+def recommend_products(spark: SparkSession, folder: str, as_of: dt.date | str = dt.date(2026, 11, 30), k: int = 10) -> DataFrame:
+    return baskets.recommend_products(_shop(spark, folder), as_of, k)
+
+
+def demand_forecast(spark: SparkSession, folder: str, month: dt.date | str = dt.date(2026, 12, 1)) -> DataFrame:
+    return planning.demand_forecast(_shop(spark, folder), month)
+
+
+def replenishment_plan(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    return planning.replenishment_plan(_shop(spark, folder), as_of, days)
+
+
+def request_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.request_turnaround(_shop(spark, folder))

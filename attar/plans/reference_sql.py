@@ -6,7 +6,8 @@ parameters; tests compare the Spark result with it.
 
 from __future__ import annotations
 
-from attar.operators import carts, quality, inventory, people, procurement, replenishment, sales
+from attar.operators import (baskets, carts, customers, inventory, people, planning, procurement, quality, replenishment,
+                             sales)
 from attar.plans import dashboards
 from attar.plans.jobs import DEFAULT_AS_OF, DEFAULT_CITY
 
@@ -70,6 +71,11 @@ def reference_sql() -> dict[str, str]:
         "unread_notifications": replenishment.unread_notifications_sql(10),
         "recent_requests": replenishment.recent_requests_sql(20),
         "customer_statements": sales.CUSTOMER_STATEMENTS_SQL,
+        "customer_retention": customers.CUSTOMER_RETENTION_SQL,
+        "customer_segments": customers.customer_segments_sql(DEFAULT_AS_OF),
+        "bought_together": baskets.BOUGHT_TOGETHER_SQL,
+        "replenishment_plan": planning.replenishment_plan_sql(DEFAULT_AS_OF),
+        "request_turnaround": planning.REQUEST_TURNAROUND_SQL,
         "check_keys": quality.check_keys_sql(),
         "check_foreign_keys": quality.check_foreign_keys_sql(),
         "check_domains": quality.check_domains_sql(),
