@@ -79,6 +79,8 @@ def write_snapshot(shop: Shop | dict[str, DataFrame], target: str, verify: bool
         if part is None:
             df.write.mode("errorifexists").parquet(f"{target}/{name}")
         else:
+            # Each month's rows go to as many tasks as their size needs, so a month gets few large files.
+            part = part.hint("rebalance", PARTITION_COLUMN)
             part.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(f"{target}/{name}")
     back = read_snapshot(spark, target, tuple(tables))
     if verify:
