@@ -52,13 +52,13 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) for every row of ``documents``; the fingerprint is a signed long."""
+    """(doc_id, row_key, fingerprint) for every row of ``documents``: hash of doc_id and text, and SimHash as a signed long."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return documents.select("doc_id", of("text").alias("fingerprint"))
+    return documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), of("text").alias("fingerprint"))
 
 
 def segment_balls(distance: int, segments: int) -> list[tuple[int, int, list[int]]]:
@@ -159,6 +159,18 @@ def near_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE, segment
     return rows.mapInPandas(lambda batches: _links_in_buckets(batches, distance), "a long, b long")
 
 
+def _grouped_rows(documents: DataFrame, shingle_words: int, distance: int, segments: int) -> DataFrame:
+    """(doc_id, row_key, fingerprint, component, component_id) for every row; row_key is a hash of doc_id and text."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    prints = fingerprints(documents, shingle_words).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
+    components = connected_components(near_fingerprints(distinct.select("fingerprint"), distance, segments))
+    grouped = (distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+               .withColumn("component", F.coalesce("component", "fingerprint")))
+    names = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    return prints.join(grouped.select("fingerprint", "component"), "fingerprint").join(names, "component")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
                           segments: int = SEGMENTS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``documents``.
@@ -167,15 +179,22 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     linked like any other. Repeated rows stay, rows with a null doc_id are grouped but never name a group,
     and other columns are ignored.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    prints = fingerprints(documents, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
-    components = connected_components(near_fingerprints(distinct.select("fingerprint"), distance, segments))
-    grouped = (distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-               .withColumn("component", F.coalesce("component", "fingerprint")))
-    names = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    return (prints.join(grouped.select("fingerprint", "component"), "fingerprint").join(names, "component")
-            .select("doc_id", "fingerprint", "component_id"))
+    return _grouped_rows(documents, shingle_words, distance, segments).select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
+                      segments: int = SEGMENTS) -> DataFrame:
+    """One row of every near-duplicate group of ``documents``, with all its columns.
+
+    The row with the smallest doc_id stays; of several with that doc_id, or of a group without any, one that does not depend
+    on the order of the rows. Different texts under one doc_id are documents of their own.
+    """
+    rows = _grouped_rows(documents, shingle_words, distance, segments)
+    kept = (rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "component_id")
+            .agg(F.min("row_key").alias("row_key")).drop("component"))
+    keyed = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return (keyed.join(kept.hint("shuffle_hash"), "row_key").where(F.col("document.doc_id").eqNullSafe(F.col("component_id")))
+            .dropDuplicates(["row_key", "component_id"]).select("document.*"))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,11 @@ leaves most weights at exactly zero, so the model is a short list of weights tha
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attar.llm.text_features import FEATURE_BITS, held_in, text_features, train_in_one_task, training_sample
@@ -59,12 +61,12 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
     return train_in_one_task(training_sample(documents, labels, "toxic", rows), train, "feature long, weight double")
 
 
-def toxicity_scores(documents: DataFrame, model: pd.DataFrame) -> DataFrame:
-    """``documents`` with toxicity_score, from 0 to 1; null and empty texts get the score of a text without features."""
+def toxicity_of(spark: SparkSession, model: pd.DataFrame) -> Callable[[str | Column], Column]:
+    """Function from a text column to its score, from 0 to 1; null and empty texts get the score of a text without features."""
     weights = np.zeros(_BIAS + 1, np.float64)
     weights[model["feature"].to_numpy(np.int64)] = model["weight"].to_numpy()
     used = np.flatnonzero(weights)
-    shared = documents.sparkSession.sparkContext.broadcast((used, weights[used]))
+    shared = spark.sparkContext.broadcast((used, weights[used]))
     table: list[np.ndarray] = []
 
     @F.pandas_udf("double")
@@ -75,7 +77,12 @@ def toxicity_scores(documents: DataFrame, model: pd.DataFrame) -> DataFrame:
         sums = np.array([table[0][_features(t)].sum() for t in texts], np.float64)
         return pd.Series(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
 
-    return documents.withColumn("toxicity_score", score("text"))
+    return score
+
+
+def toxicity_scores(documents: DataFrame, model: pd.DataFrame) -> DataFrame:
+    """``documents`` with toxicity_score, which replaces a column of that name."""
+    return documents.withColumn("toxicity_score", toxicity_of(documents.sparkSession, model)("text"))
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,27 +12,28 @@ from pyspark.sql import functions as F
 from attar.llm.benchmark_overlap import find_overlaps
 from attar.llm.packing import default_tokenizer, pack_pieces, tokenized_pieces
 from attar.llm.personal_data import find_personal_data, mask_personal_data, train_tagger
-from attar.llm.simhash import near_duplicate_groups
-from attar.llm.toxicity import THRESHOLD, toxicity_scores, train_toxicity
+from attar.llm.simhash import one_of_each_group
+from attar.llm.toxicity import THRESHOLD, toxicity_of, train_toxicity
 from attar.sources.storage import new_run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity_scores(docs, model).where(F.col("toxicity_score") < THRESHOLD).select(docs.columns)
+    return docs.where(toxicity_of(spark, model)("text") < THRESHOLD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of every near-duplicate group."""
-    kept = near_duplicate_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of every near-duplicate group: the one with the smallest doc_id."""
+    return one_of_each_group(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
-    found = find_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = (find_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+             .select(F.col("doc_id").alias("hit_doc"), F.col("text_hash").alias("hit_text")))
+    same = docs["doc_id"].eqNullSafe(found["hit_doc"]) & (F.xxhash64(docs["text"]) == found["hit_text"])
+    return docs.join(found, same, "left_anti")
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
