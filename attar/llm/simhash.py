@@ -191,10 +191,11 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     rows = _grouped_rows(documents, shingle_words, distance, segments)
     kept = (rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "component_id")
-            .agg(F.min("row_key").alias("row_key")).drop("component"))
-    keyed = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_key"))
-    return (keyed.join(kept.hint("shuffle_hash"), "row_key").where(F.col("document.doc_id").eqNullSafe(F.col("component_id")))
-            .dropDuplicates(["row_key", "component_id"]).select("document.*"))
+            .agg(F.min("row_key").alias("row_key")).select("row_key", F.hash("component_id").alias("doc_key")))
+    keyed = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_key"), F.hash("doc_id").alias("doc_key"))
+    # Joined and freed of repeated rows by the same keys, so the texts are shuffled once.
+    keys = ["row_key", "doc_key"]
+    return keyed.join(kept.hint("shuffle_hash"), keys).dropDuplicates(keys).select("document.*")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
