@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from attar.changes.sales import _number_invoices
 from attar.operators.carts import invoice_receipts
 from attar.operators.sales import sales_per_branch
 from shop_fixtures import T0, build_shop
@@ -24,3 +25,13 @@ def test_receipt_reprices_while_branch_sales_keep_the_stored_total(spark):
     assert (r.invoice_id, r.total_price) == ("1-0001", Decimal("71.00"))
     got = {s.branch_id: s.total_sales for s in sales_per_branch(shop).collect()}
     assert got == {1: Decimal("69.00"), 2: Decimal("0.00")}
+
+
+def test_invoice_numbers_count_unreserved_checkouts_made_before(spark):
+    shop = build_shop(spark, sales_invoice=[{"invoice_id": "7-0001", "customer_id": 7, "branch_id": 1, "invoice_date": T0,
+                                             "total_amount": None, "payment_method": "VISA"}])
+    schema = "seq long, customer_id long, branch_id int"
+    reserved = spark.createDataFrame([(4, 7, 1), (6, 7, 1), (8, 9, 1)], schema)
+    unreserved = spark.createDataFrame([(5, 7, 1), (9, 9, 1)], schema)
+    got = {r.seq: r.invoice_id for r in _number_invoices(shop, reserved, unreserved).collect()}
+    assert got == {4: "7-0002", 6: "7-0004", 8: "9-0001"}
