@@ -170,12 +170,13 @@ def find_personal_data(documents: DataFrame, tagger: CharacterTagger) -> DataFra
 
 
 def mask_personal_data(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets; of overlapping spans the first counts."""
+    """``text`` with every span replaced by its kind in angle brackets; overlapping spans are masked whole, as the kind of the first."""
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def mask(done: Column, span: Column) -> Column:
         masked = F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit("<"), span["kind"], F.lit(">"))
-        return F.when(span["start"] >= done["at"], F.struct(masked.alias("text"), span["end"].alias("at"))).otherwise(done)
+        covered = F.struct(done["text"].alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+        return F.when(span["start"] >= done["at"], F.struct(masked.alias("text"), span["end"].alias("at"))).otherwise(covered)
 
     rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, mask, rest)).otherwise(text)

@@ -73,10 +73,12 @@ def test_tagger_finds_held_out_spans(tagger):
 
 def test_odd_rows_and_masking(spark, tagger):
     email = "ana@mail1.example.com"
-    rows = [(1, None, "x"), (2, "", "x"), (None, f"to {email}, now", "x"), (3, "word " * 50_000 + email, "x"), (3, "é\U0001f600 " + email, "x")]
+    rows = [(1, None, "x"), (2, "", "x"), (None, f"to {email}, now", "x"), (3, "word " * 50_000 + email, "x"), (3, "é\U0001f600 " + email, "x"),
+            (4, "from 10.0.0.18 4111 1111 1111 1111 on", "x")]  # made up: the card found here starts inside the address
     df = spark.createDataFrame(rows, "doc_id long, text string, base string")
     found = find_personal_data(df, tagger).withColumn("masked", mask_personal_data(F.col("text"), F.col("personal_data"))).collect()
-    assert [r.masked for r in found] == [None, "", "to <email>, now", "word " * 50_000 + "<email>", "é\U0001f600 <email>"]
+    assert [r.masked for r in found] == [None, "", "to <email>, now", "word " * 50_000 + "<email>", "é\U0001f600 <email>",
+                                          "from <ip> on"]
     assert all_spans(["no digits here"], tagger) == [[]]
     empty = df.where(F.lit(False))
     assert find_personal_data(empty, train_tagger(empty)).count() == 0
