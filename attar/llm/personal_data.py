@@ -3,7 +3,7 @@
 The tagger (a bidirectional LSTM with CRF transitions) learns from labelled spans. It reads overlapping windows, and each character
 takes its tag from the window in whose middle it lies, so spans run across window edges.
 
-All kinds of data looked for hold a digit or an at sign. Windows without either can't hold a span and are not decoded.
+All kinds of data looked for hold a digit or an at sign. Windows without either are decoded only where a span reaches into them.
 """
 
 from __future__ import annotations
@@ -102,27 +102,38 @@ def training_windows(texts: list[str], spans: list[list[Span]], most: int = TRAI
 
 
 def tagged_spans(texts: list[str], tagger: CharacterTagger) -> list[list[Span]]:
-    """Spans the tagger finds in whole texts."""
+    """Spans the tagger finds in whole texts. Where one reaches the edge of what is decoded, the window beyond is decoded too."""
     where = [(i, start) for i, text in enumerate(texts) for start in window_starts(text)]
-    codes: dict[int, np.ndarray] = {}
-    runs: list[list[list[int]]] = [[] for _ in texts]  # start, end, tag
+    seen, middles = set(where), {}
     quarter = STRIDE // 2
-    for at in range(0, len(where), _WINDOWS_AT_ONCE):
-        part = where[at:at + _WINDOWS_AT_ONCE]
-        codes = {i: codes.get(i) if i in codes else symbols(texts[i]) for i, _ in part}
-        decoded = tagger.decode(np.stack([_window(codes[i], start) for i, start in part]))
-        for (i, start), row in zip(part, decoded):
-            middle = row[quarter:quarter + STRIDE]
-            if not middle.any():
-                continue
-            edges = np.flatnonzero(np.r_[True, middle[1:] != middle[:-1]])
-            for a, b in zip(edges, np.r_[edges[1:], STRIDE]):
-                if middle[a]:
-                    begin, end = start + quarter + int(a), min(start + quarter + int(b), len(texts[i]))
-                    if runs[i] and runs[i][-1][1] == begin and runs[i][-1][2] == middle[a]:
-                        runs[i][-1][1] = end
-                    elif begin < end:
-                        runs[i].append([begin, end, int(middle[a])])
+    while where:
+        codes: dict[int, np.ndarray] = {}
+        beyond = set()
+        for at in range(0, len(where), _WINDOWS_AT_ONCE):
+            part = where[at:at + _WINDOWS_AT_ONCE]
+            codes = {i: codes.get(i) if i in codes else symbols(texts[i]) for i, _ in part}
+            decoded = tagger.decode(np.stack([_window(codes[i], start) for i, start in part]))
+            for (i, start), row in zip(part, decoded):
+                middle = row[quarter:quarter + STRIDE]
+                if middle.any():
+                    middles[i, start] = middle.copy()
+                if middle[0] and start >= 0:
+                    beyond.add((i, start - STRIDE))
+                if middle[-1] and start + quarter + STRIDE < len(texts[i]):
+                    beyond.add((i, start + STRIDE))
+        where = sorted(beyond - seen)
+        seen.update(where)
+
+    runs: list[list[list[int]]] = [[] for _ in texts]  # start, end, tag
+    for (i, start), middle in sorted(middles.items(), key=lambda m: m[0]):
+        edges = np.flatnonzero(np.r_[True, middle[1:] != middle[:-1]])
+        for a, b in zip(edges, np.r_[edges[1:], STRIDE]):
+            if middle[a]:
+                begin, end = start + quarter + int(a), min(start + quarter + int(b), len(texts[i]))
+                if runs[i] and runs[i][-1][1] == begin and runs[i][-1][2] == middle[a]:
+                    runs[i][-1][1] = end
+                elif begin < end:
+                    runs[i].append([begin, end, int(middle[a])])
     return [[(a, b, KINDS[tag - 1]) for a, b, tag in found if _TRIGGER.search(texts[i], a, b)] for i, found in enumerate(runs)]
 
 

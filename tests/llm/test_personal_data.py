@@ -71,6 +71,19 @@ def test_tagger_finds_held_out_spans(tagger):
     assert len(want & got) > 0.9 * max(len(want), len(got))
 
 
+def test_spans_reach_beyond_the_windows_with_digits_and_at_signs():
+    class Words:
+        """Tags every character of every word."""
+
+        def decode(self, windows):
+            return (windows > 32).astype(np.int8)
+
+    address = "n" * 133 + "@" + "m" * 133  # made up
+    for before in range(0, 200, 7):
+        text = "w " * before + address + " w" * 90
+        assert tagged_spans([text, "none", address], Words()) == [[(2 * before, 2 * before + 267, "email")], [], [(0, 267, "email")]]
+
+
 def test_odd_rows_and_masking(spark, tagger):
     email = "ana@mail1.example.com"
     rows = [(1, None, "x"), (2, "", "x"), (None, f"to {email}, now", "x"), (3, "word " * 50_000 + email, "x"), (3, "é\U0001f600 " + email, "x"),
