@@ -9,6 +9,7 @@ All kinds of data looked for hold a digit or an at sign. Windows without either
 from __future__ import annotations
 
 import pickle
+import random
 import re
 from collections.abc import Iterator
 
@@ -26,6 +27,9 @@ TRAINING_ROWS = 1_500
 TRAINING_WINDOWS = 4_000
 _WINDOWS_AT_ONCE = 1024
 _LEAST_ADDED = 7
+# Made-up examples beside the documents, and steps of learning from both.
+EXAMPLES = 1_500
+STEPS = 500
 
 SPANS = "array<struct<start:int,end:int,kind:string,base:boolean>>"
 Span = tuple[int, int, str]
@@ -36,6 +40,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# Each # stands for a digit.
+_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "0### ### ####", "0###/#######", "0## ########", "00## ### #######")
+_OTHER_NUMBERS = ("20##-0#-1#", "1#.0#.20##", "0#/1#/20##", "1#:##", "#,###.##", "19##-20##", "####-##", "#.#.#", "#.#", "####", "##########", "################")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -101,6 +108,39 @@ def training_windows(texts: list[str], spans: list[list[Span]], most: int = TRAI
     return (np.array(windows, np.uint8).reshape(-1, WINDOW), np.array(tags, np.int8).reshape(-1, WINDOW))
 
 
+def made_up_examples(texts: list[str], count: int = EXAMPLES, seed: int = 1) -> tuple[list[str], list[list[Span]]]:
+    """Texts with labelled spans in forms that the patterns miss: phone numbers without a plus sign, addresses with letters beyond ASCII.
+
+    They stand among words of ``texts``. A third hold dates, amounts and other numbers instead, which are no personal data.
+    """
+    rng = random.Random(seed)
+    words = [w for text in texts for w in text[:2_000].split() if not _TRIGGER.search(w)] or ["to"]
+    names = [w.lower() for w in words if w.isalpha() and len(w) < 20] or ["ana"]
+
+    def address() -> str:
+        parts = [rng.choice(names) for _ in range(rng.choice((2, 2, 3, 4)))]
+        changed = rng.randrange(len(parts))
+        at = rng.randrange(len(parts[changed]) + 1)
+        parts[changed] = parts[changed][:at] + rng.choice("äöüßéèñçåøł") + parts[changed][at:]
+        return f"{rng.choice('._-').join(parts[:-1])}@{parts[-1]}.{rng.choice(('com', 'de', 'org', 'fr', 'example'))}"
+
+    examples, spans = [], []
+    for n in range(count):
+        before, after = (" ".join(rng.choices(words, k=12)) for _ in range(2))
+        kind = ("email", "phone", None)[n % 3]
+        form = address() if kind == "email" else re.sub("#", lambda _: rng.choice("0123456789"), rng.choice(_PHONES if kind else _OTHER_NUMBERS))
+        examples.append(f"{before} {form}{rng.choice(('', '', '.', ',', '!!'))} {after}")
+        start = len(before) + 1
+        spans.append([(start, start + len(form), kind)] if kind else pattern_spans(examples[-1]))
+    return examples, spans
+
+
+def learned_tagger(texts: list[str]) -> CharacterTagger:
+    """A tagger that learned from the pattern matches in ``texts`` and from made-up examples of what the patterns miss."""
+    known, more = training_windows(texts, [pattern_spans(t) for t in texts]), training_windows(*made_up_examples(texts), most=4 * EXAMPLES)
+    return CharacterTagger.new(len(KINDS) + 1).fit(*map(np.concatenate, zip(known, more)), steps=STEPS)
+
+
 def tagged_spans(texts: list[str], tagger: CharacterTagger) -> list[list[Span]]:
     """Spans the tagger finds in whole texts. Where one reaches the edge of what is decoded, the window beyond is decoded too."""
     where = [(i, start) for i, text in enumerate(texts) for start in window_starts(text)]
@@ -137,19 +177,34 @@ def tagged_spans(texts: list[str], tagger: CharacterTagger) -> list[list[Span]]:
     return [[(a, b, KINDS[tag - 1]) for a, b, tag in found if _TRIGGER.search(texts[i], a, b)] for i, found in enumerate(runs)]
 
 
+def _may_be(kind: str, found: str) -> bool:
+    """Whether the digits of a tagged span allow its kind: the tagger can't add up check digits."""
+    digits = re.sub("[^0-9]", "", found)
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and passes_luhn(digits)
+    return kind != "phone" or 7 <= len(digits) <= 15
+
+
+def _tells_more(text: str, start: int, end: int, base: list[Span]) -> bool:
+    """Whether a span touches no pattern match, or holds all it touches and one of them breaks off inside a word."""
+    touched = [(a, b) for a, b, _ in base if start < b and a < end]
+    return not touched or (all(start <= a and b <= end for a, b in touched)
+                           and any(start < a and text[a - 1].isalpha() or b < end and text[b].isalpha() for a, b in touched))
+
+
 def all_spans(texts: list[str], tagger: CharacterTagger) -> list[list[tuple[int, int, str, bool]]]:
-    """Spans of the patterns, and those of the tagger that touch none of them, by start, then kind."""
+    """Spans of the patterns, and those of the tagger that tell more, by start, then kind."""
     out = []
     for text, tagged in zip(texts, tagged_spans(texts, tagger)):
         base = pattern_spans(text)
-        added = [(a, b, k) for a, b, k in tagged if b - a >= _LEAST_ADDED and all(b <= x or y <= a for x, y, _ in base)]
+        added = [(a, b, k) for a, b, k in tagged if b - a >= _LEAST_ADDED and _may_be(k, text[a:b]) and _tells_more(text, a, b, base)]
         both = [(*s, True) for s in base] + [(*s, False) for s in added]
         out.append(sorted(both, key=lambda s: (s[0], KINDS.index(s[2]))))
     return out
 
 
 def train_tagger(documents: DataFrame, rows: int = TRAINING_ROWS) -> CharacterTagger:
-    """A tagger that learned from at most ``rows`` documents with digits or at signs, labelled by the exact patterns.
+    """A tagger that learned from at most ``rows`` documents with digits or at signs, and from made-up examples among their words.
 
     The sample is the same on every run. Without such documents the tagger finds nothing. The sample is labelled and learned in one executor task; the driver gets the weights.
     """
@@ -159,8 +214,7 @@ def train_tagger(documents: DataFrame, rows: int = TRAINING_ROWS) -> CharacterTa
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = pd.concat([pd.DataFrame({"doc_id": [], "text": []}), *batches]).sort_values("doc_id")["text"].tolist()
-        tagger = CharacterTagger.new(len(KINDS) + 1).fit(*training_windows(texts, [pattern_spans(t) for t in texts]))
-        yield pd.DataFrame({"weights": [pickle.dumps(tagger.weights)]})
+        yield pd.DataFrame({"weights": [pickle.dumps(learned_tagger(texts).weights)]})
 
     learned = sample.coalesce(1).mapInPandas(fit, "weights binary").first()
     return CharacterTagger(pickle.loads(learned[0])) if learned else CharacterTagger.silent(len(KINDS) + 1)

@@ -71,6 +71,26 @@ def test_tagger_finds_held_out_spans(tagger):
     assert len(want & got) > 0.9 * max(len(want), len(got))
 
 
+def test_tagger_adds_forms_that_the_patterns_miss(spark):
+    """All words, names and numbers are made up."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("bdklmnrst") + rng.choice("aeiou") for _ in range(rng.randrange(1, 5)))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    documents = [(i, f"{prose(30)} {made_up_text(rng)} {prose(30)}") for i in range(300)]
+    tagger = train_tagger(spark.createDataFrame(documents, "doc_id long, text string"))
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    forms = {"phone": lambda: f"({number(3)}) 555-{number(4)}", "email": lambda: f"{word()}.{word()}@m\u00fc{word()}.de"}
+    for kind, form in forms.items():
+        found = 0
+        for _ in range(50):
+            before, data = prose(20) + " ", form()
+            found += (len(before), len(before) + len(data), kind, False) in all_spans([f"{before}{data} {prose(20)}"], tagger)[0]
+        assert found >= 45
+    wider = all_spans(["bana to j\u00f6rat.lena@kotira.com menalo"], tagger)[0]
+    assert (8, 29, "email", False) in wider
+    assert all_spans(["bana 4111111111111112 menalo"], tagger) == [[]]  # a wrong check digit
+
+
 def test_spans_reach_beyond_the_windows_with_digits_and_at_signs():
     class Words:
         """Tags every character of every word."""
