@@ -37,6 +37,15 @@ def test_forecast_ignores_later_sales_and_copies(spark):
     assert sorted(map(tuple, demand_forecast(shop, MONTH).collect())) == [("p1", 4.0, 90), ("p2", 0.0, 0)]
 
 
+def test_forecast_learns_from_the_whole_history(spark):
+    """4 units a month but for two years without sales and a last month with 9: only the median of all months is near."""
+    ago = [*range(1, 7), *range(31, 101)]
+    dates = {f"i{m}": dt.datetime(2026 - m // 12, 12 - m % 12, 5) for m in ago}
+    shop = build_shop(spark, product=[product("p1")], sales_invoice=[invoice(i, 1, date) for i, date in dates.items()],
+                      invoice_product=[(i, "p1", 9 if i == "i1" else 4) for i in dates])
+    assert list(map(tuple, demand_forecast(shop, MONTH).collect())) == [("p1", 4.0, 0)]
+
+
 def test_recommendations_follow_similar_customers(spark):
     """Buyers of tea (t) also buy cups (c); salt (s) is more popular, but not among them."""
     day = dt.datetime(2026, 11, 30, 23)
