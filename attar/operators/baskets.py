@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,8 +15,8 @@ from attar.functions.periods import before_day
 from attar.sources.storage import ensure_checkpoint_dir
 from attar.sources.shop import Shop
 
-# A product recommends at most so many others. This bounds what every task holds to a multiple of the catalog.
-NEIGHBOURS = 100
+# Pairs of products that a task scores with at once. A larger catalog is scored in several blocks.
+PAIRS_AT_ONCE = 4_000_000
 
 
 def _pair_counts(sets: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ FROM p JOIN s a ON a.product_id = product_a JOIN s b ON b.product_id = product_b
 """
 
 
-def recommend_products(shop: Shop, as_of: dt.date | str, k: int = 10) -> DataFrame:
+def recommend_products(shop: Shop, as_of: dt.date | str, k: int = 10, pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """The k available products that each customer has not bought up to ``as_of`` and is most likely to buy next.
 
     A product scores by the share of customers who bought it among those who also bought each of the customer's own
@@ -80,33 +81,44 @@ def recommend_products(shop: Shop, as_of: dt.date | str, k: int = 10) -> DataFra
     everyone = buyers.pop(None, 1)
 
     available = shop.product.where(F.col("product_status") == "available").select(F.col("product_id").alias("other"))
-    pairs = counts.where(F.col("product_a") < F.col("product_b"))
-    both_ways = (pairs.select(F.col("product_a").alias("own"), F.col("product_b").alias("other"), "n")
-                 .unionByName(pairs.select(F.col("product_b").alias("own"), F.col("product_a").alias("other"), "n")))
-    strongest = Window.partitionBy("own").orderBy(F.desc("n"), "other")
-    near = (both_ways.join(available, "other", "left_semi").withColumn("place", F.row_number().over(strongest))
-            .where(F.col("place") <= NEIGHBOURS).orderBy("own", "place").toPandas())
-
     # Catalog order: most buyers first, so that equal scores go to the more popular product.
     catalog = sorted((r.other for r in available.distinct().collect()), key=lambda p: (-buyers.get(p, 0), p))
-    place = {p: i for i, p in enumerate(catalog)}
-    model = shop.spark.sparkContext.broadcast((
-        catalog, place, np.array([buyers.get(p, 0) / everyone for p in catalog]),
-        {own: (g["other"].map(place).to_numpy(), g["n"].to_numpy() / buyers[own]) for own, g in near.groupby("own")}))
-
-    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, places, popular, others = model.value
-        for batch in batches:
-            rows = []
-            for customer, products in zip(batch["customer_id"], batch["products"]):
-                score = popular.copy()
-                for p in products:
-                    if p in others:
-                        at, share = others[p]
-                        score[at] += share
-                score[[places[p] for p in products if p in places]] = -1
-                top = np.argsort(-score, kind="stable")[:k]
-                rows += [(customer, i + 1, names[at]) for i, at in enumerate(top) if score[at] >= 0]
-            yield pd.DataFrame(rows, columns=["customer_id", "rank", "product_id"])
-
-    return customers.mapInPandas(best, "customer_id long, rank int, product_id string")
+    names = catalog + sorted(buyers.keys() - set(catalog))
+    place = {p: i for i, p in enumerate(names)}
+    bought = np.array([buyers.get(p, 0) for p in names], np.float64)
+    places = shop.spark.createDataFrame(list(place.items()), "product string, place int")
+    pairs = (counts.where(F.col("product_a") < F.col("product_b"))
+             .join(places.select(F.col("product").alias("product_a"), F.col("place").alias("a")), "product_a")
+             .join(places.select(F.col("product").alias("product_b"), F.col("place").alias("b")), "product_b"))
+    both_ways = (pairs.select(F.col("a").alias("own"), F.col("b").alias("other"), "n")
+                 .unionByName(pairs.select(F.col("b").alias("own"), F.col("a").alias("other"), "n"))
+                 .where(F.col("other") < len(catalog)).checkpoint())
+    blocks = max(1, -(-both_ways.count() // pairs_at_once))
+
+    def best_of_block(block: int) -> DataFrame:
+        """The k best of every ``blocks``-th product for each customer."""
+        near = both_ways.where(F.col("other") % blocks == block).toArrow().to_pandas().sort_values(["own", "other"])
+        own = near["own"].to_numpy()
+        model = shop.spark.sparkContext.broadcast((
+            catalog[block::blocks], place, bought[:len(catalog)][block::blocks] / everyone, np.searchsorted(own, np.arange(len(names) + 1)),
+            (near["other"] // blocks).to_numpy(np.int32), near["n"].to_numpy() / bought[own]))
+
+        def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            offered, places, popular, starts, others, shares = model.value
+            for batch in batches:
+                rows = []
+                for customer, products in zip(batch["customer_id"], batch["products"]):
+                    score, known = popular.copy(), [places[p] for p in products if p in places]
+                    for p in known:
+                        part = slice(starts[p], starts[p + 1])
+                        score[others[part]] += shares[part]
+                    score[[p // blocks for p in known if p % blocks == block and p // blocks < len(offered)]] = -1
+                    top = np.argsort(-score, kind="stable")[:k]
+                    rows += [(customer, score[at], int(at) * blocks + block, offered[at]) for at in top if score[at] >= 0]
+                yield pd.DataFrame(rows, columns=["customer_id", "score", "place", "product_id"])
+
+        return customers.mapInPandas(best, "customer_id long, score double, place int, product_id string")
+
+    found = reduce(DataFrame.unionByName, map(best_of_block, range(blocks)))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("customer_id", "rank", "product_id")

@@ -59,6 +59,18 @@ def test_recommendations_follow_similar_customers(spark):
     assert found == {1: ["s"], 2: ["s"], 3: ["t", "c"], 4: ["t", "c"], 5: ["t", "c"], 6: ["c", "s"], 7: ["s", "t"]}
 
 
+def test_recommendations_count_all_pairs(spark):
+    """Tea is bought with 120 fillers by two customers each, and with cups by one. Salt is as popular as cups, but never bought with tea."""
+    day, fillers = dt.datetime(2026, 11, 30), [f"f{i:03}" for i in range(120)]
+    bought = {1: ["tea", *fillers], 2: ["tea", *fillers], 3: ["tea", "z-cup"], 4: ["a-salt"], 5: ["tea"]}
+    shop = build_shop(spark, product=[product(p) for p in ("tea", "z-cup", "a-salt", *fillers)],
+                      sales_invoice=[invoice(str(c), c, day) for c in bought],
+                      invoice_product=[(str(c), p, 1) for c, ps in bought.items() for p in ps])
+    for at_once in (4_000_000, 5_000):
+        rows = recommend_products(shop, "2026-11-30", 122, at_once).where("customer_id = 5").orderBy("rank").collect()
+        assert [r.product_id for r in rows] == [*fillers, "z-cup", "a-salt"]
+
+
 def test_recommendations_reach_the_share_of_best_sellers(spark, data_root):
     shop = load_tables(spark, f"{data_root}/sf0.01")
     start, end = F.lit("2026-12-01").cast("timestamp_ntz"), F.lit("2027-01-01").cast("timestamp_ntz")
