@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attar.sources.storage import new_run_folder
+from attar.sources.storage import new_run_folder, remove_folder
 
 LENGTH = 100
 # Long texts are worked through in slices of so many bytes.
@@ -111,7 +112,7 @@ def anchor_positions(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 if len(at):
                     yield _rows(doc, version, number=np.arange(len(at), dtype=np.int32), at=at, name=name.view(np.int64))
 
-    return _keyed(documents).mapInPandas(_joined(find), "doc long, version int, number int, at long, name long")
+    return _keyed(documents).mapInPandas(_joined(find), "doc long, version int, number int, at int, name long")
 
 
 def _joined(work, rows: int = 200_000):
@@ -143,22 +144,19 @@ def _shuffles_freed(spark: SparkSession):
         spark.conf.set(key, before)
 
 
-def _double(ranked: DataFrame, offset: int, length: int) -> DataFrame:
-    """Rank anchors by their own rank, that of the anchor ``offset`` ahead and its distance; unique ones lose their rank.
+def _double(ranked: DataFrame, offset: int) -> DataFrame:
+    """Rank anchors by their own rank, that of the anchor ``offset`` ahead and its distance, and leave out unique ones.
 
-    ``span`` is how many bytes a rank stands for, ``seen`` the longest string of at least ``length`` bytes that also starts earlier.
+    ``span`` is how many bytes a rank stands for, ``later`` whether the same bytes also start earlier.
     """
     ahead = Window.partitionBy(DOC).orderBy("number").rangeBetween(offset, offset)
-    pairs = ranked.select("*", F.first("rank").over(ahead).alias("next"),
-                          (F.first("at").over(ahead) - F.col("at") + F.first("span").over(ahead)).alias("reach"))
-    whole = F.col("rank").isNotNull() & F.col("next").isNotNull()
-    # Anchors without a pair are dealt by their own place, so they don't meet in one task.
-    keys = [F.when(whole, F.col("rank")).otherwise(F.xxhash64(*DOC, "at")), F.coalesce("next", F.lit(0)), F.coalesce("reach", F.lit(0))]
-    same = Window.partitionBy(*keys)
-    pairs = pairs.select("*", F.rank().over(same.orderBy(*DOC, "at")).alias("place"), F.count("*").over(same).alias("equal"))
-    later = whole & (F.col("place") > 1) & (F.col("reach") >= length)
-    return pairs.select(*DOC, "number", "at", "name", F.when(whole & (F.col("equal") > 1), F.xxhash64("rank", "next", "reach")).alias("rank"),
-                        F.coalesce("reach", "span").alias("span"), F.when(later, F.col("reach")).otherwise(F.col("seen")).alias("seen"))
+    following = F.first(F.struct("rank", "at", "span")).over(ahead)
+    pairs = (ranked.select(*DOC, "number", "at", "rank", following.alias("next")).where("next is not null")
+             .select(*DOC, "number", "at", (F.col("next.at") + F.col("next.span") - F.col("at")).alias("span"),
+                     F.xxhash64("rank", "next.rank", F.col("next.at") - F.col("at")).alias("rank")))
+    same = Window.partitionBy("rank").orderBy(*DOC, "at")
+    later = F.rank().over(same) > 1
+    return pairs.select("*", later.alias("later"), F.lead("at").over(same).alias("other")).where("later or other is not null").drop("other")
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -176,33 +174,45 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     with _shuffles_freed(spark):
         anchors = written("anchors", anchor_positions(documents, length))
         repeated = anchors.groupBy("name").count().where("count > 1").select("name")
-        ranked = anchors.join(repeated, "name").select(*DOC, "number", "at", "name", F.col("name").alias("rank"),
-                                                       F.lit(size).cast("long").alias("span"), F.lit(0).cast("long").alias("seen"))
-        ranked, offset = written("rank1", ranked), 1
+        anchors = written("repeated", anchors.join(repeated.hint("shuffle_hash"), "name"))
+        remove_folder(spark, f"{folder}/anchors")
+        ranked = anchors.select(*DOC, "number", "at", F.col("name").alias("rank"), F.lit(size).alias("span"))
+        offset, rounds = 1, []
         # Neighbouring anchors are at most half a string apart and about a quarter on average.
         while offset <= 4:
-            ranked = written(f"rank{2 * offset}", _double(ranked, offset, length))
+            ranked = written(f"rank{2 * offset}", _double(ranked, offset))
+            rounds.append(ranked.where(F.col("later") & (F.col("span") >= length)))
             offset *= 2
+        inside = reduce(DataFrame.unionByName, rounds).select(*DOC, F.col("at").alias("start"), (F.col("at") + F.col("span")).alias("end"))
+        inside = written("inside", inside.groupBy(*DOC, "start").agg(F.max("end").alias("end")))
+
         # An anchor is settled if one string seen earlier covers every string that may belong to it.
         before = Window.partitionBy(DOC).orderBy("at").rangeBetween(Window.unboundedPreceding, 1 - size)
-        covered = F.max(F.when(F.col("seen") > 0, F.col("at") + F.col("seen"))).over(before)
-        open_ends = ranked.select(*DOC, "name", covered.alias("covered")).where(F.coalesce("covered", F.lit(0)) < F.col("at") + length)
-        open_ends = written("open", open_ends.select(*DOC, "name"))
+        both = anchors.select(*DOC, "at", "name", F.lit(0).alias("end")).unionByName(
+            inside.select(*DOC, F.col("start").alias("at"), F.lit(None).cast("long").alias("name"), "end"))
+        settled = F.coalesce(F.max("end").over(before), F.lit(0)) >= F.col("at") + length
+        open_ends = written("open", both.select(*DOC, "name", settled.alias("settled")).where("name is not null and not settled"))
         shared = open_ends.groupBy("name").count().where("count > 1").select("name")
-        wanted = open_ends.join(shared, "name").groupBy(DOC).agg(F.collect_set("name").alias("wanted"))
+        wanted = open_ends.join(shared, "name").groupBy(DOC).agg(F.collect_set("name").alias("names"))
+        known = inside.groupBy(DOC).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("known"))
 
         def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             grams = _Grams(length)
             for batch in batches:
-                for doc, version, data, names in zip(batch["doc"], batch["version"], batch["data"], batch["wanted"]):
+                for doc, version, data, names, starts, ends in zip(*(batch[c] for c in batch.columns)):
                     at, name, check = grams.strings(data, np.asarray(names, np.int64).view(np.uint64))
+                    if starts is not None:
+                        # The furthest end of the known spans that start no later than the string.
+                        furthest = np.r_[0, np.maximum.accumulate(ends)][np.searchsorted(starts, at, "right")]
+                        new = furthest < at + length
+                        at, name, check = at[new], name[new], check[new]
                     yield _rows(doc, version, at=at, name=name.view(np.int64), check=check.astype(np.int32))
 
-        ends = (_keyed(documents).join(wanted, DOC)
-                .mapInPandas(_joined(strings), "doc long, version int, at long, name long, check int"))
+        ends = (_keyed(documents).join(wanted.join(known, DOC, "left"), DOC)
+                .select(*DOC, "data", "names", F.col("known.start").alias("starts"), F.col("known.end").alias("ends"))
+                .mapInPandas(_joined(strings), "doc long, version int, at int, name long, check int"))
         place = F.rank().over(Window.partitionBy("name", "check").orderBy(*DOC, "at"))
         late = written("late", ends.select(*DOC, "at", place.alias("place")).where("place > 1").select(*DOC, "at"))
-    inside = ranked.where("seen > 0").select(*DOC, F.col("at").alias("start"), (F.col("at") + F.col("seen")).alias("end"))
     return inside.unionByName(late.select(*DOC, F.col("at").alias("start"), (F.col("at") + length).alias("end")))
 
 
