@@ -44,6 +44,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/attar-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself under ``new_run_folder`` and no longer reads."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a directory (see checkpoint_root)."""
     return checkpoint_root(spark)
