@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -97,41 +96,42 @@ def _keyed(documents: DataFrame) -> DataFrame:
                             F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
 
 
-def _rows(doc, version, **columns: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"doc": doc, "version": np.int32(version)} | columns)
+def _positions(work, names: list[str], rows: int = 200_000):
+    """Frames of at least ``rows`` positions from what ``work`` finds: (doc, version, arrays of equal length) per document."""
 
-
-def anchor_positions(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc, version, number, at, name) of every anchor; number counts the anchors of a document."""
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        grams = _Grams(length)
-        for batch in batches:
-            for doc, version, data in zip(batch["doc"], batch["version"], batch["data"]):
-                at, name = grams.anchors(data)
-                if len(at):
-                    yield _rows(doc, version, number=np.arange(len(at), dtype=np.int32), at=at, name=name.view(np.int64))
-
-    return _keyed(documents).mapInPandas(_joined(find), "doc long, version int, number int, at int, name long")
-
-
-def _joined(work, rows: int = 200_000):
-    """``work`` with its small frames put together into larger ones."""
+    def frame(held: list[tuple]) -> pd.DataFrame:
+        docs, versions, *columns = zip(*held)
+        sizes = [len(c) for c in columns[0]]
+        return pd.DataFrame({"doc": np.repeat(np.array(docs, np.int64), sizes), "version": np.repeat(np.array(versions, np.int32), sizes)}
+                            | {name: np.concatenate(c) for name, c in zip(names, columns)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, count = [], 0
-        for frame in work(batches):
-            held.append(frame)
-            count += len(frame)
+        for found in work(batches):
+            held.append(found)
+            count += len(found[2])
             if count >= rows:
-                yield pd.concat(held)
+                yield frame(held)
                 held, count = [], 0
         if held:
-            yield pd.concat(held)
+            yield frame(held)
 
     return run
 
 
+def anchor_positions(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(doc, version, number, at, name) of every anchor; number counts the anchors of a document."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        grams = _Grams(length)
+        for batch in batches:
+            for doc, version, data in zip(batch["doc"], batch["version"], batch["data"]):
+                at, name = grams.anchors(data)
+                yield doc, version, np.arange(len(at), dtype=np.int32), at, name.view(np.int64)
+
+    return texts.mapInPandas(_positions(find, ["number", "at", "name"]), "doc long, version int, number int, at int, name long")
+
+
 @contextmanager
 def _shuffles_freed(spark: SparkSession):
     """Let Spark delete the shuffle files of each step once its table is written."""
@@ -144,19 +144,21 @@ def _shuffles_freed(spark: SparkSession):
         spark.conf.set(key, before)
 
 
-def _double(ranked: DataFrame, offset: int) -> DataFrame:
-    """Rank anchors by their own rank, that of the anchor ``offset`` ahead and its distance, and leave out unique ones.
+def _double(ranked: DataFrame, offsets: tuple[int, ...]) -> DataFrame:
+    """Rank anchors by their own rank, that of the anchor an offset ahead and its distance, and leave out unique ones.
 
+    With several offsets, the ranks of one are paired again at the next before Spark sorts them by value.
     ``span`` is how many bytes a rank stands for, ``later`` whether the same bytes also start earlier.
     """
-    ahead = Window.partitionBy(DOC).orderBy("number").rangeBetween(offset, offset)
-    following = F.first(F.struct("rank", "at", "span")).over(ahead)
-    pairs = (ranked.select(*DOC, "number", "at", "rank", following.alias("next")).where("next is not null")
-             .select(*DOC, "number", "at", (F.col("next.at") + F.col("next.span") - F.col("at")).alias("span"),
-                     F.xxhash64("rank", "next.rank", F.col("next.at") - F.col("at")).alias("rank")))
+    for offset in offsets:
+        ahead = Window.partitionBy(DOC).orderBy("number").rangeBetween(offset, offset)
+        following = F.first(F.struct("rank", "at", "span")).over(ahead)
+        ranked = (ranked.select(*DOC, "number", "at", "rank", following.alias("next")).where("next is not null")
+                  .select(*DOC, "number", "at", (F.col("next.at") + F.col("next.span") - F.col("at")).alias("span"),
+                          F.xxhash64("rank", "next.rank", F.col("next.at") - F.col("at")).alias("rank")))
     same = Window.partitionBy("rank").orderBy(*DOC, "at")
     later = F.rank().over(same) > 1
-    return pairs.select("*", later.alias("later"), F.lead("at").over(same).alias("other")).where("later or other is not null").drop("other")
+    return ranked.select("*", later.alias("later"), F.lead("at").over(same).alias("other")).where("later or other is not null").drop("other")
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -170,21 +172,24 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    size = (length + 1) // 2
+    size, texts = (length + 1) // 2, _keyed(documents)
     with _shuffles_freed(spark):
-        anchors = written("anchors", anchor_positions(documents, length))
+        # Of equal texts only the first is searched; the others repeat it whole.
+        equal = texts.groupBy(F.md5("data")).agg(F.min(F.struct(DOC)).alias("first"))
+        firsts = written("firsts", equal.select("first.*"))
+        copies = written("copies", texts.where(F.length("data") >= length).select(*DOC, F.lit(0).alias("start"), F.length("data").alias("end"))
+                         .join(firsts, DOC, "left_anti"))
+        anchors = written("anchors", anchor_positions(texts.join(firsts, DOC, "left_semi"), length))
         repeated = anchors.groupBy("name").count().where("count > 1").select("name")
         anchors = written("repeated", anchors.join(repeated.hint("shuffle_hash"), "name"))
         remove_folder(spark, f"{folder}/anchors")
         ranked = anchors.select(*DOC, "number", "at", F.col("name").alias("rank"), F.lit(size).alias("span"))
-        offset, rounds = 1, []
-        # Neighbouring anchors are at most half a string apart and about a quarter on average.
-        while offset <= 4:
-            ranked = written(f"rank{2 * offset}", _double(ranked, offset))
-            rounds.append(ranked.where(F.col("later") & (F.col("span") >= length)))
-            offset *= 2
-        inside = reduce(DataFrame.unionByName, rounds).select(*DOC, F.col("at").alias("start"), (F.col("at") + F.col("span")).alias("end"))
-        inside = written("inside", inside.groupBy(*DOC, "start").agg(F.max("end").alias("end")))
+        # Neighbouring anchors are at most half a string apart and about a quarter on average, so four of them span about a string.
+        four = written("four", _double(ranked, (1, 2)))
+        eight = written("eight", _double(four, (4,)))
+        inside = four.unionByName(eight).where(F.col("later") & (F.col("span") >= length)).groupBy(*DOC, F.col("at").alias("start")).agg(
+            F.max(F.col("at") + F.col("span")).alias("end"))
+        inside = written("inside", inside)
 
         # An anchor is settled if one string seen earlier covers every string that may belong to it.
         before = Window.partitionBy(DOC).orderBy("at").rangeBetween(Window.unboundedPreceding, 1 - size)
@@ -192,11 +197,13 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             inside.select(*DOC, F.col("start").alias("at"), F.lit(None).cast("long").alias("name"), "end"))
         settled = F.coalesce(F.max("end").over(before), F.lit(0)) >= F.col("at") + length
         open_ends = written("open", both.select(*DOC, "name", settled.alias("settled")).where("name is not null and not settled"))
+        for done in ("repeated", "four", "eight"):
+            remove_folder(spark, f"{folder}/{done}")
         shared = open_ends.groupBy("name").count().where("count > 1").select("name")
         wanted = open_ends.join(shared, "name").groupBy(DOC).agg(F.collect_set("name").alias("names"))
         known = inside.groupBy(DOC).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("known"))
 
-        def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def strings(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
             grams = _Grams(length)
             for batch in batches:
                 for doc, version, data, names, starts, ends in zip(*(batch[c] for c in batch.columns)):
@@ -206,14 +213,14 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                         furthest = np.r_[0, np.maximum.accumulate(ends)][np.searchsorted(starts, at, "right")]
                         new = furthest < at + length
                         at, name, check = at[new], name[new], check[new]
-                    yield _rows(doc, version, at=at, name=name.view(np.int64), check=check.astype(np.int32))
+                    yield doc, version, at, name.view(np.int64), check.astype(np.int32)
 
-        ends = (_keyed(documents).join(wanted.join(known, DOC, "left"), DOC)
+        ends = (texts.join(wanted.join(known, DOC, "left"), DOC)
                 .select(*DOC, "data", "names", F.col("known.start").alias("starts"), F.col("known.end").alias("ends"))
-                .mapInPandas(_joined(strings), "doc long, version int, at int, name long, check int"))
+                .mapInPandas(_positions(strings, ["at", "name", "check"]), "doc long, version int, at int, name long, check int"))
         place = F.rank().over(Window.partitionBy("name", "check").orderBy(*DOC, "at"))
         late = written("late", ends.select(*DOC, "at", place.alias("place")).where("place > 1").select(*DOC, "at"))
-    return inside.unionByName(late.select(*DOC, F.col("at").alias("start"), (F.col("at") + length).alias("end")))
+    return copies.unionByName(inside).unionByName(late.select(*DOC, F.col("at").alias("start"), (F.col("at") + length).alias("end")))
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
