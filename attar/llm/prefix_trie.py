@@ -36,9 +36,10 @@ def _name_tries(turns: DataFrame, size: int, written) -> DataFrame:
         block, upper = _half("depth", size)
         # The turns hashed with their depths, combined in any order, name the upper part.
         cut = (named.where(upper).groupBy("conv_id", block).agg(F.bit_xor(F.xxhash64("depth", "turn")).alias("cut")))
-        named = (named.withColumn("block", block).join(cut, ["conv_id", "block"])
-                 .withColumn("trie", F.when(upper, F.col("trie")).otherwise(F.xxhash64("trie", "cut"))).drop("block", "cut"))
-        named, size = written(f"cut{size}", named), size // 2
+        # Conversations that end above the cut take no part in the join.
+        lower = (named.where(~upper).withColumn("block", block).join(cut, ["conv_id", "block"])
+                 .withColumn("trie", F.xxhash64("trie", "cut")).select(named.columns))
+        named, size = written(f"cut{size}", named.where(upper).unionByName(lower)), size // 2
     return named
 
 
