@@ -92,9 +92,9 @@ def embedding_links(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block
     """(vec_id, n_links, component_id, kept) for every row of ``embeddings`` (vec_id, embedding, label).
 
     Rows with equal labels and a cosine of ``min_cosine`` or more are linked. n_links counts the other rows linked directly,
-    component_id is the smallest vec_id reachable, and kept marks the one row that stands for its component. Rows with a null
+    component_id is the smallest vec_id reachable, and kept marks the row that stands for its component. Rows with a null
     label or vec_id, and vectors that are null, empty, zero or hold null or non-finite components link with nothing; so do
-    vectors of unequal length. Repeated rows count as rows of their own.
+    vectors of unequal length. Repeated rows count as rows of their own, and so do different vectors under one vec_id.
     """
     ensure_checkpoint_dir(embeddings.sparkSession)
     vector = F.transform("embedding", lambda x: x.cast("double"))
@@ -103,9 +103,9 @@ def embedding_links(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block
               & F.exists(vector, lambda x: x != 0))
     rows = embeddings.select("vec_id", "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
     usable_rows = rows.where("usable").withColumn("size", F.size("embedding"))
-    # Equal vectors are compared once, and count as many links as they have rows.
-    distinct = (usable_rows.groupBy("label", "size", "embedding")
-                .agg(F.min("vec_id").alias("vector"), F.count("*").alias("copies")).checkpoint())
+    # Equal vectors are compared once, and count as many links as they have rows. Their numbers are fixed by the checkpoint.
+    distinct = (usable_rows.groupBy("label", "size", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+                .withColumn("vector", F.monotonically_increasing_id()).checkpoint())
     blocks = distinct.groupBy("label", "size").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("vector"), F.col("blocks")).cast("int")
     paired = (distinct.join(blocks, ["label", "size"]).withColumn("mine", mine)
@@ -114,11 +114,12 @@ def embedding_links(embeddings: DataFrame, min_cosine: float = MIN_COSINE, block
                       (F.col("mine") > F.col("other")).cast("int").alias("side"), "vector", "copies", "embedding"))
     found = (paired.groupBy("label", "size", "low", "high")
              .applyInPandas(lambda block: _link_rows(block, min_cosine), "vector long, n_links long, root long").checkpoint())
-    components = connected_components(found.select("vector", "root"))
+    components = connected_components(found.select("vector", "root")).withColumnRenamed("node", "vector")
+    names = (distinct.join(components, "vector").groupBy("component").agg(F.min("first_id").alias("component_id")))
     per_vector = (distinct.join(found.groupBy("vector").agg(F.sum("n_links").alias("n_links")), "vector", "left")
-                  .join(components.withColumnRenamed("node", "vector"), "vector", "left")
+                  .join(components.join(names, "component"), "vector", "left")
                   .select("label", "embedding", F.lit(True).alias("usable"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                          F.coalesce("component", "vector").alias("component_id")))
+                          F.coalesce("component_id", "first_id").alias("component_id")))
     component = F.coalesce("component_id", "vec_id")
     return (rows.join(per_vector, ["label", "embedding", "usable"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"),

@@ -55,3 +55,10 @@ def test_links_equal_comparing_all_pairs(spark):
         assert sorted(((r.vec_id or -1, r.n_links, r.component_id) for r in got), key=str) == plain(rows, 0.93)
         assert all(r.kept == (r.vec_id == r.component_id) for r in got if r.vec_id is not None)
     assert embedding_links(df.where(F.lit(False))).count() == 0
+
+
+def test_different_vectors_under_one_id_have_their_own_links(spark):
+    rows = [(7, [1.0, 0.0, 0.0], 0), (7, [0.0, 1.0, 0.0], 0), (3, [1.0, 0.1, 0.0], 0), (9, [0.0, 1.0, 0.1], 0), (7, [0.0, 0.0, 1.0], 1), (8, [0.0, 0.1, 1.0], 1)]
+    got = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == plain(rows, 0.93)
+    assert all(r.n_links == 1 for r in got)
