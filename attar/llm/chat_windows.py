@@ -10,9 +10,11 @@ import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attar.llm.packing import shared_tokenizer
+
 BUDGET_TOKENS = 1024
 HISTORY_TURNS = 2
 WINDOW = ("conv_id long, window int, text string, n_repeated int, n_tokens long, over_budget boolean, "
@@ -41,10 +43,17 @@ def read_turns(text: str) -> list[tuple[str, str]]:
 
 
 def count_tokens(text: str) -> int:
-    """Words and signs; pass a tokenizer's count for exact budgets."""
+    """Words and signs; pass a tokenizer's count (``token_counter``) for exact budgets."""
     return sum(1 for _ in _TOKEN.finditer(text))
 
 
+def token_counter(spark: SparkSession, tokenizer_file: str) -> Callable[[str], int]:
+    """Counts a text's tokens as the tokenizer in the file makes them. Turns end in white space, so their counts add up to the window's."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = spark.sparkContext.broadcast(f.read())
+    return lambda text: len(shared_tokenizer(definition.value)(text)) // 4
+
+
 def conversation_windows(turns: Iterator[tuple[str, str]], budget: int, history: int,
                          count: Callable[[str], int]) -> Iterator[tuple]:
     """(window, text, n_repeated, n_tokens, over_budget, loss) of one conversation.

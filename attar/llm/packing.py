@@ -96,6 +96,14 @@ class WordTokenizer:
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a definition, made once in each Python process."""
+    key = hash(definition)
+    if key not in _tokenizers:
+        _tokenizers[key] = WordTokenizer(definition)
+    return _tokenizers[key]
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
                      with_ids: bool = True) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, ids): every document's tokens with an end mark, cut only if too long.
@@ -109,10 +117,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, sequence_tokens:
 
     @F.pandas_udf(T.ArrayType(PIECE))
     def cut(texts: pd.Series) -> pd.Series:
-        key = hash(definition.value)
-        if key not in _tokenizers:
-            _tokenizers[key] = WordTokenizer(definition.value)
-        tokens, step, out = _tokenizers[key], 4 * sequence_tokens, []
+        tokens, step, out = shared_tokenizer(definition.value), 4 * sequence_tokens, []
         for text in texts:
             ids = tokens(text or "") + end
             parts = [ids[at:at + step] for at in range(0, len(ids), step)]
@@ -165,7 +170,7 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, open_
     """
     ensure_checkpoint_dir(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset").checkpoint()
-    tasks = max(2, -(-pieces.count() // pieces_per_task))
+    tasks = max(1, -(-pieces.count() // pieces_per_task))
     keys = ["doc_id", "piece"]
     spread = pieces.repartition(tasks, *keys).sortWithinPartitions(F.desc("length"), *keys)
 
