@@ -26,6 +26,7 @@ STRIDE = 48
 TRAINING_ROWS = 1_500
 TRAINING_WINDOWS = 4_000
 _WINDOWS_AT_ONCE = 1024
+# Shorter spans of the tagger are not added: no address or phone number it looks for is that short.
 _LEAST_ADDED = 7
 # Made-up examples beside the documents, and steps of learning from both.
 EXAMPLES = 1_500
@@ -114,7 +115,7 @@ def made_up_examples(texts: list[str], count: int = EXAMPLES, seed: int = 1) ->
     They stand among words of ``texts``. A third hold dates, amounts and other numbers instead, which are no personal data.
     """
     rng = random.Random(seed)
-    words = [w for text in texts for w in text[:2_000].split() if not _TRIGGER.search(w)] or ["to"]
+    words = [w for text in texts for w in text.split() if not _TRIGGER.search(w)] or ["to"]
     names = [w.lower() for w in words if w.isalpha() and len(w) < 20] or ["ana"]
 
     def address() -> str:
@@ -234,6 +235,14 @@ def find_personal_data(documents: DataFrame, tagger: CharacterTagger) -> DataFra
     return documents.withColumn("personal_data", find("text"))
 
 
+def masked_documents(documents: DataFrame, tagger: CharacterTagger) -> DataFrame:
+    """``documents`` with personal data in text replaced by its kind, and n_chars, if there is one, counted anew. Other columns stay as they are."""
+    found = find_personal_data(documents.select(F.struct("*").alias("document"), "text"), tagger)
+    masked = found.select("document", mask_personal_data(F.col("text"), F.col("personal_data")).alias("masked"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return masked.select(*(new.get(c, F.col("document")[c]).alias(c) for c in documents.columns))
+
+
 def mask_personal_data(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; overlapping spans are masked whole, as the kind of the first."""
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))

@@ -41,3 +41,19 @@ def test_toxic_documents_go(spark, tmp_path):
     assert kept.columns == docs.columns and {r.toxicity_score for r in kept.collect()} == {2}
     ids = {r.doc_id for r in kept.collect()}
     assert {i for i in range(200) if i % 2 == 0} <= ids and None in ids and not any(i in ids for i in range(1, 200, 2))
+
+
+def test_personal_data_is_masked_and_other_columns_stay(spark):
+    # Made-up addresses.
+    rows = [(i, f"write to ana{i}@example.org now", 5, "mine", 7) for i in range(20)] + [(None, None, 0, "mine", 7), (30, "", 0, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, personal_data string, masked int")
+    got = corpus_pipeline.mask_personal(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(i, "write to <email> now", 20, "mine", 7) for i in range(20)] + [(None, None, None, "mine", 7), (30, "", 0, None, None)], key=str)
+
+
+def test_packed_pieces_fill_one_sequence(spark):
+    docs = documents(spark, [(i, "few words") for i in range(20)] + [(None, None)])
+    packed = corpus_pipeline.pack(spark, docs, "").collect()
+    assert len(packed) == 21 and len({r.sequence_id for r in packed}) == 1
