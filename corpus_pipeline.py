@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from attar.llm.benchmark_overlap import find_overlaps
 from attar.llm.packing import default_tokenizer, pack_pieces, tokenized_pieces
-from attar.llm.personal_data import find_personal_data, mask_personal_data, train_tagger
+from attar.llm.personal_data import masked_documents, train_tagger
 from attar.llm.simhash import one_of_each_group
 from attar.llm.toxicity import THRESHOLD, toxicity_of, train_toxicity
 from attar.sources.storage import new_run_folder
@@ -38,9 +38,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    found = find_personal_data(docs, train_tagger(docs))
-    masked = found.withColumn("text", mask_personal_data(F.col("text"), F.col("personal_data")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return masked_documents(docs, train_tagger(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
