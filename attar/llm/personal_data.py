@@ -211,7 +211,7 @@ def train_tagger(documents: DataFrame, rows: int = TRAINING_ROWS) -> CharacterTa
     """
     chosen = (documents.where(F.col("doc_id").isNotNull() & F.regexp_like("text", F.lit("[0-9@]"))).select("doc_id").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = pd.concat([pd.DataFrame({"doc_id": [], "text": []}), *batches]).sort_values("doc_id")["text"].tolist()

@@ -48,12 +48,13 @@ def text_features(text: str | None, gaps: tuple[int, ...] = (), bits: int = FEAT
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """(doc_id, text, label) of at most ``rows`` labelled documents, the same ones on every run.
 
-    Rows with a null doc_id or label are left out; a doc_id labelled twice counts with its larger label.
+    Rows with a null doc_id or label are left out; a doc_id labelled twice counts with its larger label, and one with several texts with the first of
+    them in alphabetical order.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     # At most ``rows`` pairs of numbers.
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def train_in_one_task(sample: DataFrame, train: Callable[[list[str | None], np.ndarray], pd.DataFrame], schema: str) -> pd.DataFrame:
@@ -67,5 +68,5 @@ def train_in_one_task(sample: DataFrame, train: Callable[[list[str | None], np.n
 
 
 def held_in(doc_id: str = "doc_id", folds: int = 5):
-    """Condition for the rows a model may learn from; the others, one in ``folds``, are held out."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds != 0
+    """Condition for the rows a model may learn from; the others, one in ``folds`` and those without an id, are held out."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds != 0, F.lit(False))
