@@ -339,3 +339,40 @@ SELECT i.branch_id, i.customer_id, 'C' || CAST(i.customer_id AS VARCHAR) AS disp
 FROM i JOIN person p ON p.customer_id = i.customer_id
 GROUP BY i.branch_id, i.customer_id, p.person_name, p.phone_num, p.address
 """
+
+
+def product_revenue(shop: Shop) -> DataFrame:
+    """What each product earned per month and branch: every invoice's stored total, split over its lines by their current value.
+
+    Totals of invoices without lines, or whose lines are worth nothing, go to product_id null. So revenue adds up to the invoices' totals.
+    """
+    prices = shop.product.select("product_id", "price")
+    worth = F.coalesce(F.col("price") * F.col("quantity"), F.lit(0))
+    of_invoice = Window.partitionBy("line_invoice")
+    lines = (shop.invoice_product.dropDuplicates(["invoice_id", "product_id"]).join(prices, "product_id", "left")
+             .select(F.col("invoice_id").alias("line_invoice"), "product_id", "quantity", worth.alias("worth"))
+             .withColumn("all_worth", F.sum("worth").over(of_invoice))
+             .withColumn("is_first", F.col("product_id") == F.min("product_id").over(of_invoice)))
+    total = F.coalesce("total_amount", F.lit(0)).cast("double")
+    split = F.coalesce(F.col("all_worth") != 0, F.lit(False))
+    share = F.when(split, total * F.col("worth").cast("double") / F.col("all_worth").cast("double")).otherwise(0.0)
+    line = F.struct("product_id", F.col("quantity").cast("long").alias("units"), share.alias("revenue"))
+    rest = F.struct(F.lit(None).cast("string").alias("product_id"), F.lit(0).cast("long").alias("units"), total.alias("revenue"))
+    parts = F.array_compact(F.array(F.when(F.col("line_invoice").isNotNull(), line), F.when(~split & F.coalesce("is_first", F.lit(True)), rest)))
+    return (shop.sales_invoice.join(lines, F.col("invoice_id") == F.col("line_invoice"), "left")
+            .select(F.trunc("invoice_date", "month").alias("month"), "branch_id", F.inline(parts))
+            .groupBy("month", "branch_id", "product_id").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+
+
+PRODUCT_REVENUE_SQL = """
+WITH l AS (SELECT DISTINCT invoice_id, product_id, quantity FROM invoice_product),
+v AS (SELECT l.*, COALESCE(p.price * l.quantity, 0) AS worth FROM l LEFT JOIN product p ON p.product_id = l.product_id),
+i AS (SELECT invoice_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month, branch_id, CAST(COALESCE(total_amount, 0) AS DOUBLE) AS total,
+             COALESCE((SELECT SUM(worth) FROM v WHERE v.invoice_id = s.invoice_id), 0) AS all_worth FROM sales_invoice s),
+parts AS (
+  SELECT month, branch_id, product_id, quantity AS units, CASE WHEN all_worth = 0 THEN 0 ELSE total * worth / all_worth END AS revenue
+  FROM i JOIN v ON v.invoice_id = i.invoice_id
+  UNION ALL
+  SELECT month, branch_id, NULL, 0, total FROM i WHERE all_worth = 0)
+SELECT month, branch_id, product_id, CAST(SUM(units) AS BIGINT) AS units, SUM(revenue) AS revenue FROM parts GROUP BY ALL
+"""

@@ -350,3 +350,11 @@ def replenishment_plan(spark: SparkSession, folder: str, as_of: dt.date | str =
 
 def request_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     return planning.request_turnaround(_shop(spark, folder))
+
+
+def expiring_stock(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    return planning.expiring_stock(_shop(spark, folder), as_of, days)
+
+
+def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.product_revenue(_shop(spark, folder))

@@ -75,6 +75,8 @@ def reference_sql() -> dict[str, str]:
         "customer_segments": customers.customer_segments_sql(DEFAULT_AS_OF),
         "bought_together": baskets.BOUGHT_TOGETHER_SQL,
         "replenishment_plan": planning.replenishment_plan_sql(DEFAULT_AS_OF),
+        "expiring_stock": planning.expiring_stock_sql(DEFAULT_AS_OF),
+        "product_revenue": sales.PRODUCT_REVENUE_SQL,
         "request_turnaround": planning.REQUEST_TURNAROUND_SQL,
         "check_keys": quality.check_keys_sql(),
         "check_foreign_keys": quality.check_foreign_keys_sql(),
