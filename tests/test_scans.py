@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from attar.functions.fold import KeyFold, ordered_fold
 from attar.functions.numbering import consecutive_rank
 from attar.functions.scan import running
 
@@ -18,6 +19,16 @@ def test_consecutive_rank_is_dense_and_ordered(spark):
     assert [got[t] for t in order] == list(range(1, len(rows) + 1))
 
 
+def test_small_tables_are_not_spread_over_all_shuffle_partitions(spark):
+    df, before = spark.range(100), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert consecutive_rank(df, [F.col("id")]).rdd.getNumPartitions() < 8
+        assert ordered_fold(df, ["id"], ["id"], df.schema, lambda key: KeyFold()).rdd.getNumPartitions() < 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_running_sums_and_maxima_per_key_across_chunks(spark):
     rng = random.Random(3)
     # One hot key holds most rows, so it spans many chunks.
