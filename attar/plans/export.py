@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attar.functions.spread import spread_by_key
 from attar.sources.schemas import EMPLOYEE_CATEGORIES, MANAGER_CATEGORIES
 from attar.sources.shop import Shop, load_tables
 from attar.sources.storage import new_run_folder, path_exists
@@ -61,7 +62,7 @@ def relational_tables(shop: Shop) -> dict[str, DataFrame]:
         "warehouse": shop.warehouse.drop("stock"),
         "cart": shop.cart.drop("lines"),
         "sales_invoice": shop.sales_invoice,
-        "invoice_product": shop.invoice_product.dropDuplicates(["invoice_id", "product_id"]),
+        "invoice_product": spread_by_key(shop.invoice_product, "invoice_id", "product_id").dropDuplicates(["invoice_id", "product_id"]),
         "order_request": shop.order_request.drop("purchase_order"),
         "purchase_order": orders,
         "notification": shop.notification,
