@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 4096
 # Pieces that one task packs. Each task leaves about one sequence part-filled.
 PIECES_PER_TASK = 20_000
+# Texts whose tokens a task holds at once. Spark hands over thousands at a time, and Python objects take several times their size.
+TEXTS_AT_ONCE = 256
 END_OF_DOCUMENT = 1
 
 PIECE = T.StructType([
@@ -104,6 +106,23 @@ def shared_tokenizer(definition: str) -> WordTokenizer:
     return _tokenizers[key]
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch], tokens: Callable[[str], bytes], sequence_tokens: int,
+              with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """Pieces of the texts in batches of (doc_id, text), a few texts at a time."""
+    end, step = np.array([END_OF_DOCUMENT], "<u4").tobytes(), 4 * sequence_tokens
+    for batch in batches:
+        for first in range(0, len(batch), TEXTS_AT_ONCE):
+            some, rows, out = batch.slice(first, TEXTS_AT_ONCE), [], []
+            for row, text in enumerate(some["text"].to_pylist()):
+                ids = tokens(text or "") + end
+                parts = [ids[at:at + step] for at in range(0, len(ids), step)]
+                rows += [row] * len(parts)
+                out += [(i, i * sequence_tokens, len(p) // 4, zlib.crc32(p), p if with_ids else None)
+                        for i, p in enumerate(parts)]
+            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([some["doc_id"].take(pa.array(rows)), *columns], names=["doc_id", *PIECE.names])
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
                      with_ids: bool = True) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, ids): every document's tokens with an end mark, cut only if too long.
@@ -113,19 +132,11 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, sequence_tokens:
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
-    @F.pandas_udf(T.ArrayType(PIECE))
-    def cut(texts: pd.Series) -> pd.Series:
-        tokens, step, out = shared_tokenizer(definition.value), 4 * sequence_tokens, []
-        for text in texts:
-            ids = tokens(text or "") + end
-            parts = [ids[at:at + step] for at in range(0, len(ids), step)]
-            out.append([(i, i * sequence_tokens, len(p) // 4, zlib.crc32(p), p if with_ids else None)
-                        for i, p in enumerate(parts)])
-        return pd.Series(out)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut_texts(batches, shared_tokenizer(definition.value), sequence_tokens, with_ids)
 
-    return documents.select("doc_id", F.inline(cut("text")))
+    return documents.select("doc_id", "text").mapInArrow(cut, T.StructType([documents.schema["doc_id"], *PIECE.fields]))
 
 
 class OpenSequences:
@@ -174,15 +185,17 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, open_
     keys = ["doc_id", "piece"]
     spread = pieces.repartition(tasks, *keys).sortWithinPartitions(F.desc("length"), *keys)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = OpenSequences(sequence_tokens, open_sequences)
         for batch in batches:
-            at = [sequences.place(n) for n in batch["length"].tolist()]
-            yield batch.assign(sequence_id=[a for a, _ in at], offset=[b for _, b in at])
+            at = [sequences.place(n) for n in batch["length"].to_pylist()]
+            # The token ids stay in the Arrow buffers that they came in.
+            yield (batch.append_column("sequence_id", pa.array([a for a, _ in at], pa.int64()))
+                   .append_column("offset", pa.array([b for _, b in at], pa.int64())))
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
-    return (spread.mapInPandas(place, schema)
+    return (spread.mapInArrow(place, schema)
             .withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("sequence_id")))
 
 

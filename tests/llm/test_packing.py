@@ -3,11 +3,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from attar.llm.packing import (OpenSequences, WordTokenizer, default_tokenizer, pack_pieces, packed_sequences,
-                               tokenized_pieces)
+from attar.llm.packing import (TEXTS_AT_ONCE, OpenSequences, WordTokenizer, cut_texts, default_tokenizer, pack_pieces,
+                               packed_sequences, tokenized_pieces)
 
 ODD_TEXTS = ["", "Hello, World's 12 o'clock!", "café ÉTÉ ΣΟΣ", "a\x1cb \x85 c d e 　f​g",
              "<|endoftext|> x<|startoftext|>y", "İstanbul \U0001f600️ 中文１", "don't we'll I'M 'tis '", "�\x00\x7f ẞﬁ",
@@ -57,3 +58,20 @@ def test_packing_keeps_every_token(spark, tokenizer):
     assert len(sequences) <= 1.03 * sum(r.length for r in rows) / 128 + 2
     assert tokenized_pieces(docs.limit(0), default_tokenizer()).count() == 0
     assert pack_pieces(tokenized_pieces(docs.limit(0), default_tokenizer())).count() == 0
+
+
+def test_a_task_holds_the_tokens_of_few_texts():
+    seen = []
+
+    def tokens(text):
+        seen.append(text)
+        return b"\x07\0\0\0" * len(text)
+
+    n = 3 * TEXTS_AT_ONCE + 5
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": ["abc"] * (n - 1) + [None]})
+    pieces = cut_texts(iter([batch]), tokens, 2, True)
+    first = next(pieces)
+    assert len(seen) == TEXTS_AT_ONCE
+    rows = [row for part in (first, *pieces) for row in part.to_pylist()]
+    assert [(r["doc_id"], r["piece"], r["start"], r["length"]) for r in rows[-3:]] == [(n - 2, 0, 0, 2), (n - 2, 1, 2, 2), (n - 1, 0, 0, 1)]
+    assert len(seen) == n and len(rows) == 2 * n - 1
