@@ -24,14 +24,12 @@ def _pair_counts(sets: DataFrame) -> DataFrame:
 
     A product paired with itself tells how many hold it, and the row without products tells how many arrays there are.
     """
-    def with_later(a, i):
-        return F.transform(F.slice("products", i + 1, F.size("products")),
-                           lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
-
     none = F.lit(None).cast("string")
-    every = F.array(F.struct(none.alias("product_a"), none.alias("product_b")))
-    return (sets.select(F.array_sort("products").alias("products"))
-            .select(F.inline(F.concat(every, F.flatten(F.transform("products", with_later)))))
+    # The null in front pairs only with itself, which makes the row without products.
+    firsts = (sets.select(F.array_sort("products").alias("products"))
+              .select("products", F.posexplode(F.concat(F.array(none), "products")).alias("i", "product_a")))
+    later = F.slice("products", F.greatest("i", F.lit(1)), F.size("products"))
+    return (firsts.select("product_a", F.explode(F.when(F.col("i") == 0, F.array(none)).otherwise(later)).alias("product_b"))
             .groupBy("product_a", "product_b").agg(F.count("*").alias("n")))
 
 
@@ -65,6 +63,30 @@ FROM p JOIN s a ON a.product_id = product_a JOIN s b ON b.product_id = product_b
 """
 
 
+def _shares_by_product(starts: np.ndarray, others: np.ndarray, shares: np.ndarray, size: int) -> list[tuple[slice | np.ndarray, np.ndarray]]:
+    """For each product, the places of the others bought with it and their shares.
+
+    A product bought with at least a quarter of all others has a share for every place: adding whole rows is many times faster.
+    """
+    near = []
+    for start, end in zip(starts, starts[1:]):
+        at, share = others[start:end], shares[start:end]
+        if 4 * len(at) >= size:
+            row = np.zeros(size)
+            row[at] = share
+            at, share = slice(None), row
+        near.append((at, share))
+    return near
+
+
+def _best_places(score: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k highest scores, highest first, equal ones in order of place."""
+    among = np.arange(len(score))
+    if 0 < k < len(score):
+        among = np.flatnonzero(score >= np.partition(score, -k)[-k])
+    return among[np.argsort(-score[among], kind="stable")[:k]]
+
+
 def recommend_products(shop: Shop, as_of: dt.date | str, k: int = 10, pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """The k available products that each customer has not bought up to ``as_of`` and is most likely to buy next.
 
@@ -105,17 +127,23 @@ def recommend_products(shop: Shop, as_of: dt.date | str, k: int = 10, pairs_at_o
 
         def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             offered, places, popular, starts, others, shares = model.value
+            near, offered = _shares_by_product(starts, others, shares, len(offered)), np.array(offered, object)
             for batch in batches:
-                rows = []
-                for customer, products in zip(batch["customer_id"], batch["products"]):
+                tops, scores = [], []
+                for products in batch["products"]:
                     score, known = popular.copy(), [places[p] for p in products if p in places]
                     for p in known:
-                        part = slice(starts[p], starts[p + 1])
-                        score[others[part]] += shares[part]
+                        at, share = near[p]
+                        score[at] += share
                     score[[p // blocks for p in known if p % blocks == block and p // blocks < len(offered)]] = -1
-                    top = np.argsort(-score, kind="stable")[:k]
-                    rows += [(customer, score[at], int(at) * blocks + block, offered[at]) for at in top if score[at] >= 0]
-                yield pd.DataFrame(rows, columns=["customer_id", "score", "place", "product_id"])
+                    top = _best_places(score, k)
+                    top = top[score[top] >= 0]
+                    tops.append(top)
+                    scores.append(score[top])
+                if tops:
+                    top = np.concatenate(tops)
+                    yield pd.DataFrame({"customer_id": np.repeat(batch["customer_id"].to_numpy(), [len(t) for t in tops]),
+                                        "score": np.concatenate(scores), "place": top * blocks + block, "product_id": offered[top]})
 
         return customers.mapInPandas(best, "customer_id long, score double, place int, product_id string")
 

@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from attar.operators.baskets import recommend_products
+from attar.operators.baskets import _best_places, _shares_by_product, recommend_products
 from attar.operators.planning import demand_forecast, request_turnaround
 from attar.sources.shop import load_tables
 from shop_fixtures import T0, build_shop
@@ -71,6 +72,18 @@ def test_recommendations_count_all_pairs(spark):
         assert [r.product_id for r in rows] == [*fillers, "z-cup", "a-salt"]
 
 
+def test_scores_of_common_products_are_added_as_whole_rows():
+    """The first product was bought with 2 of 8 others, the second with one."""
+    (common, row), (rare, share) = _shares_by_product(np.array([0, 2, 3]), np.array([1, 5, 6]), np.array([0.5, 0.25, 1.0]), 8)
+    assert common == slice(None) and row.tolist() == [0, 0.5, 0, 0, 0, 0.25, 0, 0]
+    assert rare.tolist() == [6] and share.tolist() == [1.0]
+
+
+def test_equal_scores_keep_their_order():
+    score = np.array([1.0, 3.0, 2.0, 3.0, 2.0, 2.0])
+    assert [_best_places(score, k).tolist() for k in (0, 1, 3, 9)] == [[], [1], [1, 3, 2], [1, 3, 2, 4, 5, 0]]
+
+
 def test_recommendations_reach_the_share_of_best_sellers(spark, data_root):
     shop = load_tables(spark, f"{data_root}/sf0.01")
     start, end = F.lit("2026-12-01").cast("timestamp_ntz"), F.lit("2027-01-01").cast("timestamp_ntz")
