@@ -7,7 +7,8 @@ import pytest
 
 from attar.operators import quality
 from attar.sources.shop import load_tables
-from attar.sources.snapshot import ingest_snapshot, read_snapshot, write_snapshot
+from attar.sources.snapshot import ingest_snapshot, quality_flags, read_snapshot, write_snapshot
+from attar.sources.storage import one_per_key
 from shop_fixtures import build_shop
 
 
@@ -37,6 +38,21 @@ def test_ingest_quarantines_repeated_keys(spark, odd):
     assert rows["shop_command"].rows_kept < rows["shop_command"].rows_read
 
 
+def test_key_checks_leave_the_rows_in_place(spark):
+    # Made-up lines: one key comes twice, one is null.
+    lines = [{"invoice_id": i, "product_id": "p", "quantity": 1} for i in ("a", "b", "b", "c", None)]
+    flagged = quality_flags("invoice_product", build_shop(spark, invoice_product=lines).invoice_product)
+    assert "hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+    rules = sorted((r.invoice_id or "", "primary_key:shared" in r.broken_rules) for r in flagged.collect())
+    assert rules == [("", False), ("a", False), ("b", True), ("b", True), ("c", False)]
+
+
+def test_one_row_per_key_sorts_no_single_rows(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c")], "seq long, command string")
+    kept = one_per_key(rows, "seq")
+    assert sorted((r.seq or 0, r.command) for r in kept.collect()) == [(0, "c"), (1, "a"), (2, "b")]
+
+
 def test_quality_checks_find_injected_faults(spark):
     # Made-up rows with deliberate faults: a repeated key, a bad enum, an over-long name, an orphan reference.
     shop = build_shop(
